@@ -57,7 +57,7 @@ def score_cell_rejects(cells: DataFrame, student: DataFrame, exam_question: Data
     """
     reg = student.select(
         "studentid", F.lit(True).alias("_known"), F.col("classesid").isNotNull().alias("_has_class")
-    ).dropDuplicates(["studentid"])
+    )
     paper = exam_question.groupBy(
         "examid", F.col("questionno").alias("problemnumber")
     ).agg(F.max("score").alias("_marks"), F.max(F.lit(True)).alias("_on_paper"))

@@ -30,11 +30,7 @@ def class_roster(cells: DataFrame, student: DataFrame) -> DataFrame:
         F.sum("studentscore").alias("totalscore"),
         F.min("studentname").alias("studentname"),
     )
-    register = (
-        student.where(F.col("classesid").isNotNull())
-        .select("studentid", "classesid", "schoolid")
-        .dropDuplicates(["studentid"])
-    )
+    register = student.where(F.col("classesid").isNotNull()).select("studentid", "classesid", "schoolid")
     roster = per_student.join(register, "studentid")
     ranked = worst_rank(roster, CLASS, "totalscore", "classrank")
     return ranked.select(
@@ -48,7 +44,6 @@ def exam_context(roster: DataFrame, exam: DataFrame) -> DataFrame:
     return (
         exam.select(F.col("id").alias("examid"), "examtotalscore", "syllabusid")
         .join(scored, "examid", "left_semi")
-        .dropDuplicates(["examid"])
     )
 
 
@@ -59,7 +54,7 @@ def class_context(roster: DataFrame) -> DataFrame:
 
 def target_scores(roster: DataFrame, exam: DataFrame, step: float = 5.0) -> DataFrame:
     """Next target: total + step, capped at the paper total when that is known."""
-    totals = exam.select(F.col("id").alias("examid"), "examtotalscore").dropDuplicates(["examid"])
+    totals = exam.select(F.col("id").alias("examid"), "examtotalscore")
     target = F.col("totalscore") + F.lit(step)
     cap = F.col("examtotalscore")
     return roster.join(totals, "examid", "left").select(

@@ -17,6 +17,8 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from examlens.functions.plan import BROADCAST_ROW_LIMIT, broadcast_if_small
 from examlens.operators import attribution as at
 from examlens.operators import cells as ce
@@ -43,7 +45,8 @@ class ExamAnalysis:
 
     def __init__(self, tables: ExamTables, cells: DataFrame | None = None, *, step: float = 5.0,
                  full_mark: float = 150.0, min_gap: float = 0.039, easy_above: float = 0.7,
-                 missing_rate: float = 1.0, as_of=None, broadcast_rows: int = BROADCAST_ROW_LIMIT):
+                 missing_rate: float = 1.0, as_of=None, broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                 cache_dimensions: bool = True):
         self.t = tables
         self._cells = cells
         self.step = step
@@ -53,14 +56,23 @@ class ExamAnalysis:
         self.missing_rate = missing_rate
         self.as_of = as_of
         self.broadcast_rows = broadcast_rows
+        self.cache_dimensions = cache_dimensions
 
     # ----- sizing ---------------------------------------------------------
     def _small(self, df: DataFrame, *tables: str, factor: int = 1) -> DataFrame:
-        """Broadcast ``df`` if the product of the named inputs' row counts fits the limit."""
+        """Broadcast ``df`` if the product of the named inputs' row counts fits the limit.
+
+        A table that small is also cached: it is read by many branches of the
+        plan, and the cache lets every branch scan it once it is built
+        instead of re-deriving it (lineage is kept, so a lost block is
+        rebuilt).
+        """
         bounds = self.t.row_bounds
         bound = factor
         for name in tables:
             bound *= max(bounds[name], 1)
+        if bound <= self.broadcast_rows and self.cache_dimensions:
+            df = df.cache()
         return broadcast_if_small(df, bound, self.broadcast_rows)
 
     # ----- cells and roster -------------------------------------------------
@@ -87,9 +99,26 @@ class ExamAnalysis:
     def class_roster(self) -> DataFrame:
         return self.roster.select("examid", "studentid", "classesid", "studentname", "totalscore", "classrank")
 
+    @cached
+    def scored_exams(self) -> DataFrame:
+        """Exam ids with at least one roster student."""
+        return self.roster.select("examid").distinct()
+
+    def _scored(self, df: DataFrame) -> DataFrame:
+        """Restrict a paper-level table to exams with roster scores."""
+        return df.join(self.scored_exams, "examid", "left_semi")
+
+    @cached
+    def exam_info(self) -> DataFrame:
+        """Paper total and syllabus of every exam (before restricting to scored exams)."""
+        return self._small(
+            self.t.exam.select(F.col("id").alias("examid"), "examtotalscore", "syllabusid"),
+            "exam",
+        )
+
     @cached
     def exam_context(self) -> DataFrame:
-        return ro.exam_context(self.roster, self.t.exam)
+        return self._scored(self.exam_info)
 
     @cached
     def class_context(self) -> DataFrame:
@@ -99,17 +128,22 @@ class ExamAnalysis:
     def target_scores(self) -> DataFrame:
         return ro.target_scores(self.roster, self._small(self.t.exam, "exam"), self.step)
 
+    # Paper-level tables are built from the dimension tables alone, over every
+    # exam with an exam row: they stay small (bounded by papers and links, not
+    # by score rows) and broadcastable, and student-level joins restrict them
+    # to scored exams for free. Published paper-level outputs are restricted
+    # explicitly.
     @cached
-    def exam_papers(self) -> DataFrame:
-        return ro.exam_papers(self.t.exam_question, self.exam_context)
+    def papers_all(self) -> DataFrame:
+        return self._small(ro.exam_papers(self.t.exam_question, self.exam_info), "exam_question")
 
     @cached
-    def _papers_b(self) -> DataFrame:
-        return self._small(self.exam_papers, "exam_question")
+    def exam_papers(self) -> DataFrame:
+        return self._scored(self.papers_all)
 
     @cached
     def problem_rates_full(self) -> DataFrame:
-        return ro.problem_rates(self.clean_score_cells, self.roster, self._papers_b)
+        return ro.problem_rates(self.clean_score_cells, self.roster, self.papers_all)
 
     @cached
     def problem_rates(self) -> DataFrame:
@@ -125,54 +159,68 @@ class ExamAnalysis:
     # ----- knowledge points -----------------------------------------------------
     @cached
     def _point_links(self) -> DataFrame:
-        return at.tag_links(self.exam_papers, self.t.exam_question_point, "pointid")
+        return at.tag_links(self.papers_all, self.t.exam_question_point, "pointid")
+
+    @cached
+    def point_weights_all(self) -> DataFrame:
+        return self._small(at.tag_weights(self._point_links, "pointid"), "exam_question_point")
 
     @cached
     def point_weights(self) -> DataFrame:
-        return at.tag_weights(self._point_links, "pointid")
+        return self._scored(self.point_weights_all)
 
     @cached
     def point_multiplicity(self) -> DataFrame:
         return self._small(at.tag_multiplicity(self._point_links, "pointid"), "exam_question_point")
 
+    @cached
+    def point_catalog_all(self) -> DataFrame:
+        return self._small(at.point_catalog(
+            self.point_weights_all, self.exam_info, self._small(self.t.syllabus_points, "syllabus_points"),
+        ), "exam_question_point")
+
     @cached
     def point_catalog(self) -> DataFrame:
-        return at.point_catalog(
-            self.point_weights, self.exam_context,
-            self._small(self.t.syllabus_points, "syllabus_points"),
-        )
+        return self._scored(self.point_catalog_all)
 
     @cached
-    def point_values_full(self) -> DataFrame:
-        return at.tag_values(self.point_weights, self.exam_papers, self.point_catalog, "pointid", "pointscore")\
-            .join(self.point_catalog.select("examid", "pointid", "topid"), ["examid", "pointid"])
+    def point_values_all(self) -> DataFrame:
+        values = at.tag_values(self.point_weights_all, self.papers_all, self.point_catalog_all, "pointid", "pointscore")
+        topics = self.point_catalog_all.select("examid", "pointid", "topid")
+        return self._small(
+            values.join(topics, ["examid", "pointid"]).select("examid", "pointid", "topid", "pointscore"),
+            "exam_question_point",
+        )
 
     @cached
     def point_values(self) -> DataFrame:
-        return self.point_values_full.select("examid", "pointid", "topid", "pointscore")
+        return self._scored(self.point_values_all)
 
     @cached
-    def _point_values_b(self) -> DataFrame:
-        return self._small(self.point_values, "exam_question_point")
+    def top_point_values_all(self) -> DataFrame:
+        return self._small(
+            at.top_point_values(self.point_values_all, self.exam_info, self.t.syllabus_points),
+            "exam_question_point",
+        )
 
     @cached
     def top_point_values(self) -> DataFrame:
-        return at.top_point_values(self.point_values, self.exam_context, self.t.syllabus_points)
+        return self._scored(self.top_point_values_all)
 
     @cached
-    def top_point_values_legacy(self) -> DataFrame:
-        return at.top_point_values(
-            self.point_values, self.exam_context, self.t.syllabus_points, self.point_multiplicity
-        )
+    def top_point_values_legacy_all(self) -> DataFrame:
+        return self._small(at.top_point_values(
+            self.point_values_all, self.exam_info, self.t.syllabus_points, self.point_multiplicity
+        ), "exam_question_point")
 
     @cached
-    def _point_weights_b(self) -> DataFrame:
-        return self._small(self.point_weights, "exam_question_point")
+    def top_point_values_legacy(self) -> DataFrame:
+        return self._scored(self.top_point_values_legacy_all)
 
     @cached
     def student_point_mastery_full(self) -> DataFrame:
         return at.tag_mastery(
-            self.problem_rates_full, self._point_weights_b, self._point_values_b,
+            self.problem_rates_full, self.point_weights_all, self.point_values_all,
             "pointid", "pointscore", "studentpointscore", "pointrate",
         )
 
@@ -186,63 +234,76 @@ class ExamAnalysis:
     @cached
     def class_top_point_rates(self) -> DataFrame:
         return at.class_top_point_rates(
-            self.student_point_mastery, self._point_values_b, self.top_point_values, ["examid", "classesid"]
+            self.student_point_mastery, self.point_values_all, self.top_point_values_all, ["examid", "classesid"]
         )
 
     @cached
     def class_top_point_rates_legacy(self) -> DataFrame:
         return at.class_top_point_rates(
-            self.student_point_mastery, self._point_values_b, self.top_point_values_legacy,
+            self.student_point_mastery, self.point_values_all, self.top_point_values_legacy_all,
             ["examid", "classesid"], self.point_multiplicity,
         )
 
     @cached
     def exam_top_point_rates(self) -> DataFrame:
         return at.class_top_point_rates(
-            self.student_point_mastery, self._point_values_b, self.top_point_values, ["examid"]
+            self.student_point_mastery, self.point_values_all, self.top_point_values_all, ["examid"]
         )
 
     @cached
     def student_top_point_mastery(self) -> DataFrame:
         return at.student_top_point_mastery(
-            self.student_point_mastery, self._point_values_b, self._small(self.top_point_values, "exam_question_point")
+            self.student_point_mastery, self.point_values_all, self.top_point_values_all
         )
 
     @cached
     def student_top_point_mastery_legacy(self) -> DataFrame:
         return at.student_top_point_mastery(
-            self.student_point_mastery, self._point_values_b,
-            self._small(self.top_point_values_legacy, "exam_question_point"), self.point_multiplicity,
+            self.student_point_mastery, self.point_values_all, self.top_point_values_legacy_all,
+            self.point_multiplicity,
         )
 
     # ----- question types --------------------------------------------------------
     @cached
     def _type_links(self) -> DataFrame:
-        return at.tag_links(self.exam_papers, self.t.exam_questiontype, "questiontypeid")
+        return at.tag_links(self.papers_all, self.t.exam_questiontype, "questiontypeid")
+
+    @cached
+    def type_weights_all(self) -> DataFrame:
+        return self._small(at.tag_weights(self._type_links, "questiontypeid"), "exam_questiontype")
 
     @cached
     def type_weights(self) -> DataFrame:
-        return at.tag_weights(self._type_links, "questiontypeid")
+        return self._scored(self.type_weights_all)
 
     @cached
     def type_multiplicity(self) -> DataFrame:
         return self._small(at.tag_multiplicity(self._type_links, "questiontypeid"), "exam_questiontype")
 
+    @cached
+    def type_catalog_all(self) -> DataFrame:
+        return self._small(at.type_catalog(
+            self.type_weights_all, self._small(self.t.questiontype_analysis, "questiontype_analysis")
+        ), "exam_questiontype")
+
     @cached
     def type_catalog_tested(self) -> DataFrame:
-        return at.type_catalog(self.type_weights, self._small(self.t.questiontype_analysis, "questiontype_analysis"))
+        return self._scored(self.type_catalog_all)
+
+    @cached
+    def type_values_all(self) -> DataFrame:
+        return self._small(at.tag_values(
+            self.type_weights_all, self.papers_all, self.type_catalog_all, "questiontypeid", "questiontypescore"
+        ), "exam_questiontype")
 
     @cached
     def type_values(self) -> DataFrame:
-        return at.tag_values(
-            self.type_weights, self.exam_papers, self.type_catalog_tested, "questiontypeid", "questiontypescore"
-        )
+        return self._scored(self.type_values_all)
 
     @cached
     def student_type_mastery_full(self) -> DataFrame:
         return at.tag_mastery(
-            self.problem_rates_full, self._small(self.type_weights, "exam_questiontype"),
-            self._small(self.type_values, "exam_questiontype"),
+            self.problem_rates_full, self.type_weights_all, self.type_values_all,
             "questiontypeid", "questiontypescore", "studentquestiontypescore", "questiontyperate",
         )
 
@@ -292,14 +353,14 @@ class ExamAnalysis:
 
     def _weak_points(self, baseline: DataFrame, floor_total: bool = False) -> DataFrame:
         return co.weak_tags(
-            self.student_point_mastery_full, baseline, self._small(self.point_catalog, "exam_question_point"),
+            self.student_point_mastery_full, baseline, self.point_catalog_all,
             "pointid", "pointname", "pointrate", "pointrate_avg", "studentpointrate", "scoreintervalpointrate",
             min_gap=self.min_gap, floor_total=floor_total,
         )
 
     def _weak_types(self, baseline: DataFrame) -> DataFrame:
         return co.weak_tags(
-            self.student_type_mastery_full, baseline, self._small(self.type_catalog_tested, "exam_questiontype"),
+            self.student_type_mastery_full, baseline, self.type_catalog_all,
             "questiontypeid", "questiontypename", "questiontyperate", "questiontyperate_avg",
             "studentquestiontyperate", "scoreintervalquestiontyperate",
         )
@@ -327,7 +388,7 @@ class ExamAnalysis:
     @cached
     def study_plan_full(self) -> DataFrame:
         return rc.study_plan(
-            self.weak_points, self._small(self.point_catalog, "exam_question_point"), self._point_values_b
+            self.weak_points, self.point_catalog_all, self.point_values_all
         )
 
     @cached
@@ -337,8 +398,8 @@ class ExamAnalysis:
     @cached
     def type_priorities(self) -> DataFrame:
         return rc.type_priorities(
-            self.weak_types, self._small(self.type_catalog_tested, "exam_questiontype"),
-            self._small(self.type_values, "exam_questiontype"),
+            self.weak_types, self.type_catalog_all,
+            self.type_values_all,
         )
 
     # ----- difficulty -------------------------------------------------------------------
@@ -352,12 +413,13 @@ class ExamAnalysis:
 
     # ----- forecast ---------------------------------------------------------------------
     @cached
-    def syllabus_blueprint(self) -> DataFrame:
-        return fc.syllabus_blueprint(self.exam_context, self._small(self.t.syllabus_top_point, "syllabus_top_point"))
+    def _blueprint_b(self) -> DataFrame:
+        blueprint = fc.syllabus_blueprint(self.exam_info, self._small(self.t.syllabus_top_point, "syllabus_top_point"))
+        return self._small(blueprint, "exam", "syllabus_top_point")
 
     @cached
-    def _blueprint_b(self) -> DataFrame:
-        return self._small(self.syllabus_blueprint, "exam", "syllabus_top_point")
+    def syllabus_blueprint(self) -> DataFrame:
+        return self._scored(self._blueprint_b)
 
     @cached
     def forecast_score(self) -> DataFrame:
@@ -372,15 +434,15 @@ class ExamAnalysis:
     @cached
     def forecast_ceiling(self) -> DataFrame:
         return fc.forecast_ceiling(
-            self.study_plan_full, self._point_values_b, self._small(self.top_point_values, "exam_question_point"),
+            self.study_plan_full, self.point_values_all, self.top_point_values_all,
             self._blueprint_b, self.forecast_score,
         )
 
     @cached
     def forecast_ceiling_legacy(self) -> DataFrame:
         return fc.forecast_ceiling(
-            self.weak_points_legacy, self._point_values_b,
-            self._small(self.top_point_values_legacy, "exam_question_point"),
+            self.weak_points_legacy, self.point_values_all,
+            self.top_point_values_legacy_all,
             self._blueprint_b, self.forecast_score_legacy, self.point_multiplicity,
         )
 
@@ -403,7 +465,7 @@ class ExamAnalysis:
 
     @cached
     def report_tested_topics(self) -> DataFrame:
-        return rp.report_tested_topics(self.class_context, self.point_values)
+        return rp.report_tested_topics(self.class_context, self.point_values_all)
 
     @cached
     def report_class_spread(self) -> DataFrame:
@@ -435,17 +497,17 @@ class ExamAnalysis:
 
     @cached
     def report_knowledge_map(self) -> DataFrame:
-        return rp.report_knowledge_map(self.study_plan, self._small(self.point_catalog, "exam_question_point"))
+        return rp.report_knowledge_map(self.study_plan, self.point_catalog_all)
 
     @cached
     def report_knowledge_map_parents(self) -> DataFrame:
         return rp.report_knowledge_map_parents(
-            self.student_point_mastery, self.study_plan, self._small(self.point_catalog, "exam_question_point")
+            self.student_point_mastery, self.study_plan, self.point_catalog_all
         )
 
     @cached
     def report_school_scores(self) -> DataFrame:
-        return rp.report_school_scores(self.roster, self.exam_context)
+        return rp.report_school_scores(self.roster, self.exam_info)
 
     def output(self, name: str) -> DataFrame:
         """The working table or report called ``name``."""
