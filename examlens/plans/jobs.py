@@ -9,9 +9,16 @@ streams live in :mod:`examlens.plans.run` and :mod:`examlens.streaming`.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from examlens.plans.analysis import ExamAnalysis
+from pyspark.sql import functions as F
+
+from examlens.plans import run as runs
+from examlens.plans.analysis import WORKING_TABLES, ExamAnalysis
+from examlens.session import run_dir
+from examlens.sources import sheets
 from examlens.sources.tables import ExamTables
 
 
@@ -187,3 +194,56 @@ def report_knowledge_map_parents(spark: SparkSession, tables_dir: str) -> DataFr
 
 def report_school_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).report_school_scores
+
+
+# ----- sheets --------------------------------------------------------------------
+def sheet_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score-sheet lines that cannot be parsed against their file's header."""
+    return sheets.sheet_line_rejects(ExamTables(spark, tables_dir).sheet_lines)
+
+
+def score_sheet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse score sheets into long rows, written as headerless CSV in a new run folder."""
+    out = run_dir(spark, "score_sheet_ingest")
+    return runs.ingest_score_sheets(ExamTables(spark, tables_dir).sheet_lines, f"{out}/long", f"{out}/rejects")
+
+
+# ----- whole runs ----------------------------------------------------------------------
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the twelve reports partitioned by exam into a new run folder; return the manifest."""
+    return runs.publish_reports(analysis(spark, tables_dir), run_dir(spark, "publish_reports"))
+
+
+def exam_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every working table and report into a new run folder; return the manifest."""
+    return runs.exam_analysis_run(analysis(spark, tables_dir), run_dir(spark, "exam_analysis_run"))
+
+
+def sheet_exam_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest score sheets and run the whole analysis on them; return the manifest."""
+    return runs.sheet_exam_analysis(ExamTables(spark, tables_dir), run_dir(spark, "sheet_exam_analysis"))
+
+
+def drop_working_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expose the working tables as views, count them, then drop the views again.
+
+    Returns (name, kind, dropped, rows): what was removed and how many rows
+    each held. Only views this call created are dropped.
+    """
+    a = analysis(spark, tables_dir)
+    prefix = "examlens_" + run_dir(spark, "views").rstrip("/").rsplit("-", 1)[-1] + "_"
+    names = []
+    for name in WORKING_TABLES:
+        view = prefix + name
+        a.output(name).createOrReplaceTempView(view)
+        names.append(view)
+    counts = {
+        r["name"]: r["rows"]
+        for r in functools.reduce(
+            DataFrame.unionByName,
+            [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("name"), "rows") for v in names],
+        ).collect()
+    }
+    dropped = runs.drop_working_tables(spark, names)
+    rows = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, rows bigint")
+    return dropped.join(rows, "name", "left")
