@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlens.functions.numeric import round_half_up, snap
+from examlens.functions.numeric import ratio, round_half_up, snap
 
 
 def problem_difficulty(rates: DataFrame, easy_above: float = 0.7) -> DataFrame:
@@ -47,3 +47,42 @@ def difficulty_profile(rates: DataFrame, difficulty: DataFrame) -> DataFrame:
         "examid", "classesid", "studentid", "problemtag", "studentscore",
         "studentscore_avg", "studentscore_std",
     )
+
+
+def performance_labels(roster: DataFrame, profile: DataFrame, shortfall: float = 0.2) -> DataFrame:
+    """Label students from their marks on easy and hard questions against the class.
+
+    For each tag the shortfall is (class expectation - student's marks) /
+    class expectation, the expectation being ``studentscore_avg`` of
+    :func:`difficulty_profile` (a tag the student left blank counts 0 marks).
+    A student short by more than ``shortfall`` on *easy* questions, which most
+    of the class gets right, is 'underperforming'; otherwise one short by more
+    than ``shortfall`` on *hard* questions is 'limited_ability'; everyone else
+    is 'on_track'. Columns: examid, classesid, studentid, easy_score,
+    easy_expected, hard_score, hard_expected, label.
+    """
+    expected = profile.groupBy("examid", "classesid").pivot("problemtag", [1, 0]).agg(
+        F.max("studentscore_avg")
+    ).select("examid", "classesid", F.col("1").alias("easy_expected"), F.col("0").alias("hard_expected"))
+    earned = profile.groupBy("examid", "studentid").pivot("problemtag", [1, 0]).agg(
+        F.sum("studentscore")
+    ).select("examid", "studentid", F.col("1").alias("easy_score"), F.col("0").alias("hard_score"))
+    j = (
+        roster.select("examid", "classesid", "studentid")
+        .join(earned, ["examid", "studentid"], "left")
+        .join(expected, ["examid", "classesid"], "left")
+        .fillna(0.0, ["easy_score", "hard_score"])
+    )
+
+    def short(score: str, exp: str):
+        return ratio(F.col(exp) - F.col(score), F.col(exp)) > F.lit(shortfall)
+
+    label = (
+        F.when(short("easy_score", "easy_expected"), "underperforming")
+        .when(short("hard_score", "hard_expected"), "limited_ability")
+        .otherwise("on_track")
+    )
+    return j.select(
+        "examid", "classesid", "studentid", "easy_score", "easy_expected", "hard_score", "hard_expected",
+        label.alias("label"),
+    )

@@ -411,6 +411,10 @@ class ExamAnalysis:
     def difficulty_profile(self) -> DataFrame:
         return di.difficulty_profile(self.problem_rates_full, self.problem_difficulty)
 
+    @cached
+    def student_performance_labels(self) -> DataFrame:
+        return di.performance_labels(self.roster, self.difficulty_profile)
+
     # ----- forecast ---------------------------------------------------------------------
     @cached
     def _blueprint_b(self) -> DataFrame:

@@ -4,7 +4,8 @@
 -- read the sections above it; examlens.plans.sql_statements turns a section
 -- into a standalone statement (WITH <earlier sections> SELECT ...).
 -- Rounding rules: r9(x) = CAST(x AS DECIMAL(38,9)); round(r9(x), d) rounds
--- half away from zero; whole percentages truncate r9(x * 100).
+-- half away from zero; whole percentages truncate r9(x * 100). Report ids hash
+-- the report name and the row key, NULL parts marked apart from any string.
 
 -- name: cells_current
 SELECT examid, studentid, problemnumber, trim(studentname, ' ') AS studentname, studentscore, loadedat
@@ -401,7 +402,7 @@ FROM forecast_ceiling c JOIN forecast_score f ON f.examid = c.examid AND f.stude
 GROUP BY c.examid, c.classesid, c.studentid, f.gaokao_score
 
 -- name: report_study_plan
-SELECT md5(concat_ws('|', examid, studentid, pointid)) AS id, examid, studentid, pointid,
+SELECT md5(concat_ws(chr(31), 'report_study_plan', coalesce('v' || examid, 'n'), coalesce('v' || studentid, 'n'), coalesce('v' || pointid, 'n'))) AS id, examid, studentid, pointid,
     CAST(trunc(CAST((scoreintervalpointrate - studentpointrate) * 100 AS DECIMAL(38,9))) AS INTEGER) AS gap_pct,
     t_value,
     CAST(trunc(CAST(studentpointrate * 100 AS DECIMAL(38,9))) AS INTEGER) AS studentpointrate_pct,
@@ -410,41 +411,41 @@ SELECT md5(concat_ws('|', examid, studentid, pointid)) AS id, examid, studentid,
 FROM study_plan
 
 -- name: report_type_recommendations
-SELECT md5(concat_ws('|', examid, studentid, questiontypeid)) AS id, examid, studentid, questiontypeid,
+SELECT md5(concat_ws(chr(31), 'report_type_recommendations', coalesce('v' || examid, 'n'), coalesce('v' || studentid, 'n'), coalesce('v' || questiontypeid, 'n'))) AS id, examid, studentid, questiontypeid,
     CAST(trunc(CAST(studentquestiontyperate * 100 AS DECIMAL(38,9))) AS INTEGER) AS studentquestiontyperate_pct,
     strftime(TIMESTAMP '2026-01-01 00:00:00', '%Y-%m-%d %H:%M:%S') AS createtime
 FROM type_priorities
 
 -- name: report_student_summary
-SELECT md5(concat_ws('|', examid, studentid)) AS id, studentid, examid, totalscore, classrank,
+SELECT md5(concat_ws(chr(31), 'report_student_summary', coalesce('v' || examid, 'n'), coalesce('v' || studentid, 'n'))) AS id, studentid, examid, totalscore, classrank,
     classrank AS classrank_2
 FROM class_roster
 
 -- name: report_tested_topics
-SELECT md5(concat_ws('|', examid, schoolid, topid)) AS id, examid, schoolid, topid FROM (
+SELECT md5(concat_ws(chr(31), 'report_tested_topics', coalesce('v' || examid, 'n'), coalesce('v' || schoolid, 'n'), coalesce('v' || topid, 'n'))) AS id, examid, schoolid, topid FROM (
     SELECT DISTINCT c.examid, c.schoolid, v.topid
     FROM class_context c JOIN point_values v ON v.examid = c.examid
     WHERE c.schoolid IS NOT NULL AND v.topid IS NOT NULL
 )
 
 -- name: report_class_spread
-SELECT md5(concat_ws('|', r.examid, r.classesid)) AS id, r.examid,
+SELECT md5(concat_ws(chr(31), 'report_class_spread', coalesce('v' || r.examid, 'n'), coalesce('v' || r.classesid, 'n'))) AS id, r.examid,
     (SELECT max(c.schoolid) FROM class_context c WHERE c.examid = r.examid AND c.classesid = r.classesid) AS schoolid,
     r.classesid, stddev_pop(r.totalscore) AS std
 FROM class_roster r GROUP BY r.examid, r.classesid
 
 -- name: report_exam_question_rates
-SELECT md5(concat_ws('|', examid, problemid)) AS id, examid, problemid,
+SELECT md5(concat_ws(chr(31), 'report_exam_question_rates', coalesce('v' || examid, 'n'), coalesce('v' || problemid, 'n'))) AS id, examid, problemid,
     CAST(round(CAST(avg(problemrate) AS DECIMAL(38,9)), 2) * 100 AS DOUBLE) AS scorerate
 FROM problem_rates GROUP BY examid, problemid
 
 -- name: report_class_question_rates
-SELECT md5(concat_ws('|', examid, classesid, problemid)) AS id, examid, classesid, problemid,
+SELECT md5(concat_ws(chr(31), 'report_class_question_rates', coalesce('v' || examid, 'n'), coalesce('v' || classesid, 'n'), coalesce('v' || problemid, 'n'))) AS id, examid, classesid, problemid,
     CAST(CAST(studentscorerate_avg AS DECIMAL(38,9)) * 100 AS DOUBLE) AS studentscorerate_avg
 FROM problem_difficulty
 
 -- name: report_exam_topic_rates
-SELECT md5(concat_ws('|', a.examid, a.topid)) AS id, a.examid, a.topid AS pointid,
+SELECT md5(concat_ws(chr(31), 'report_exam_topic_rates', coalesce('v' || a.examid, 'n'), coalesce('v' || a.topid, 'n'))) AS id, a.examid, a.topid AS pointid,
     CAST(trunc(CAST(a.s / NULLIF(t.pointscore, 0) * 100 AS DECIMAL(38,9))) AS INTEGER) AS pointrate_pct
 FROM (
     SELECT m.examid, v.topid, sum(m.mean) AS s
@@ -455,21 +456,21 @@ FROM (
 ) a JOIN top_point_values t ON t.examid = a.examid AND t.pointid = a.topid
 
 -- name: report_student_question_rates
-SELECT md5(concat_ws('|', examid, studentid, problemid)) AS id, examid, studentid, problemid, studentscore,
+SELECT md5(concat_ws(chr(31), 'report_student_question_rates', coalesce('v' || examid, 'n'), coalesce('v' || studentid, 'n'), coalesce('v' || problemid, 'n'))) AS id, examid, studentid, problemid, studentscore,
     problemrate * 100 AS scorerate
 FROM problem_rates
 
 -- name: report_student_point_rates
-SELECT md5(concat_ws('|', examid, studentid, pointid)) AS id, examid, studentid, pointid, pointrate * 100 AS pointrate
+SELECT md5(concat_ws(chr(31), 'report_student_point_rates', coalesce('v' || examid, 'n'), coalesce('v' || studentid, 'n'), coalesce('v' || pointid, 'n'))) AS id, examid, studentid, pointid, pointrate * 100 AS pointrate
 FROM student_point_mastery
 
 -- name: report_student_type_rates
-SELECT md5(concat_ws('|', examid, studentid, questiontypeid)) AS id, examid, studentid, questiontypeid,
+SELECT md5(concat_ws(chr(31), 'report_student_type_rates', coalesce('v' || examid, 'n'), coalesce('v' || studentid, 'n'), coalesce('v' || questiontypeid, 'n'))) AS id, examid, studentid, questiontypeid,
     questiontyperate * 100 AS questiontyperate
 FROM student_type_mastery
 
 -- name: report_knowledge_map
-SELECT md5(concat_ws('|', p.examid, p.studentid, p.pointid)) AS id, p.examid, p.studentid, p.pointid,
+SELECT md5(concat_ws(chr(31), 'report_knowledge_map', coalesce('v' || p.examid, 'n'), coalesce('v' || p.studentid, 'n'), coalesce('v' || p.pointid, 'n'))) AS id, p.examid, p.studentid, p.pointid,
     CAST(trunc(CAST(p.studentpointrate * 100 AS DECIMAL(38,9))) AS INTEGER) AS studentpointrate,
     pc.parentid, pc.topid
 FROM study_plan p JOIN point_catalog pc ON pc.examid = p.examid AND pc.pointid = p.pointid

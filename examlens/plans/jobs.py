@@ -247,3 +247,8 @@ def drop_working_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     dropped = runs.drop_working_tables(spark, names)
     rows = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, rows bigint")
     return dropped.join(rows, "name", "left")
+
+
+def student_performance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label each student from their marks on easy and on hard questions."""
+    return analysis(spark, tables_dir).student_performance_labels

@@ -12,8 +12,8 @@ INPUTS = (
     "problem_scores", "student", "exam", "exam_question", "exam_question_point", "exam_questiontype",
     "syllabus_points", "syllabus_top_point", "questiontype_analysis", "score_interval", "sheet_lines",
 )
-# Columns whose values are not fixed by a result's definition (generated ids, run time).
-UNFIXED = {"id", "createtime"}
+# Columns whose values are not fixed by a result's definition (the run time).
+UNFIXED = {"createtime"}
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
