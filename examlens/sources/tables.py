@@ -65,6 +65,10 @@ class ExamTables:
         self._overrides = dict(overrides or {})
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def has_overrides(self) -> bool:
+        return bool(self._overrides)
+
     def path(self, name: str) -> str:
         return os.path.join(self.tables_dir, f"{name}.parquet")
 
