@@ -18,12 +18,17 @@ CELL_KEY = ["examid", "studentid", "problemnumber"]
 def current_cells(problem_scores: DataFrame) -> DataFrame:
     """Latest row of every cell, blank (NULL score) cells included.
 
-    One aggregation keyed by the cell: ``max`` of a struct led by ``loadedat``
-    picks the newest row and runs as partial + final aggregation, so repeated
-    loads collapse before the shuffle. Names lose leading and trailing
-    U+0020 spaces only (an ideographic space is part of the name).
+    ``max`` of a struct led by ``loadedat`` picks the newest row per cell.
+    Names lose leading and trailing U+0020 spaces only (an ideographic space
+    is part of the name).
     """
-    latest = problem_scores.groupBy(*CELL_KEY).agg(
+    # One shuffle of the score rows, keyed by student and exam: the cell
+    # dedupe, the per-student totals, the join to the roster and the
+    # per-student mastery sums all group on a superset of this key, so none
+    # of them shuffles the rows again. A student's cells are bounded by the
+    # paper length, so the key cannot be skewed.
+    by_student = problem_scores.repartition("examid", "studentid")
+    latest = by_student.groupBy(*CELL_KEY).agg(
         F.max(F.struct("loadedat", "studentscore", "studentname")).alias("_cur")
     )
     return latest.select(

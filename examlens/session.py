@@ -25,6 +25,7 @@ def local_session(app: str = "examlens", cores: int | str = "*", shuffle_partiti
         SparkSession.builder.master(f"local[{cores}]").appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
