@@ -28,6 +28,7 @@ from examlens.operators import forecast as fc
 from examlens.operators import recommend as rc
 from examlens.operators import reports as rp
 from examlens.operators import roster as ro
+from examlens.session import work_dir
 from examlens.sources.tables import ExamTables
 
 cached = functools.cached_property
@@ -46,7 +47,7 @@ class ExamAnalysis:
     def __init__(self, tables: ExamTables, cells: DataFrame | None = None, *, step: float = 5.0,
                  full_mark: float = 150.0, min_gap: float = 0.039, easy_above: float = 0.7,
                  missing_rate: float = 1.0, as_of=None, broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                 cache_dimensions: bool = True):
+                 cache_dimensions: bool = True, materialize: bool = False):
         self.t = tables
         self._cells = cells
         self.step = step
@@ -57,6 +58,21 @@ class ExamAnalysis:
         self.as_of = as_of
         self.broadcast_rows = broadcast_rows
         self.cache_dimensions = cache_dimensions
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A large intermediate that several branches of a plan read.
+
+        Catalyst prunes each branch's copy differently, so the copies do not
+        share an exchange and would each be recomputed from the score rows.
+        With ``materialize`` the intermediate is checkpointed once into the
+        session's checkpoint folder (shared storage on a cluster), which also
+        cuts its lineage: a lost executor costs a re-read, not a recompute.
+        """
+        if not self.materialize:
+            return df
+        work_dir(self.t.spark)
+        return df.checkpoint(eager=True)
 
     # ----- sizing ---------------------------------------------------------
     def _small(self, df: DataFrame, *tables: str, factor: int = 1) -> DataFrame:
@@ -93,7 +109,7 @@ class ExamAnalysis:
 
     @cached
     def roster(self) -> DataFrame:
-        return ro.class_roster(self.clean_score_cells, self.t.student)
+        return self._shared(ro.class_roster(self.clean_score_cells, self.t.student))
 
     @cached
     def class_roster(self) -> DataFrame:
@@ -143,7 +159,7 @@ class ExamAnalysis:
 
     @cached
     def problem_rates_full(self) -> DataFrame:
-        return ro.problem_rates(self.clean_score_cells, self.roster, self.papers_all)
+        return self._shared(ro.problem_rates(self.clean_score_cells, self.roster, self.papers_all))
 
     @cached
     def problem_rates(self) -> DataFrame:
@@ -219,10 +235,10 @@ class ExamAnalysis:
 
     @cached
     def student_point_mastery_full(self) -> DataFrame:
-        return at.tag_mastery(
+        return self._shared(at.tag_mastery(
             self.problem_rates_full, self.point_weights_all, self.point_values_all,
             "pointid", "pointscore", "studentpointscore", "pointrate",
-        )
+        ))
 
     @cached
     def student_point_mastery(self) -> DataFrame:
@@ -302,10 +318,10 @@ class ExamAnalysis:
 
     @cached
     def student_type_mastery_full(self) -> DataFrame:
-        return at.tag_mastery(
+        return self._shared(at.tag_mastery(
             self.problem_rates_full, self.type_weights_all, self.type_values_all,
             "questiontypeid", "questiontypescore", "studentquestiontypescore", "questiontyperate",
-        )
+        ))
 
     @cached
     def student_type_mastery(self) -> DataFrame:
@@ -417,29 +433,29 @@ class ExamAnalysis:
 
     # ----- forecast ---------------------------------------------------------------------
     @cached
-    def _blueprint_b(self) -> DataFrame:
+    def blueprint_all(self) -> DataFrame:
         blueprint = fc.syllabus_blueprint(self.exam_info, self._small(self.t.syllabus_top_point, "syllabus_top_point"))
         return self._small(blueprint, "exam", "syllabus_top_point")
 
     @cached
     def syllabus_blueprint(self) -> DataFrame:
-        return self._scored(self._blueprint_b)
+        return self._scored(self.blueprint_all)
 
     @cached
     def forecast_score(self) -> DataFrame:
-        return fc.forecast_score(self.roster, self._blueprint_b, self.student_top_point_mastery, self.missing_rate)
+        return fc.forecast_score(self.roster, self.blueprint_all, self.student_top_point_mastery, self.missing_rate)
 
     @cached
     def forecast_score_legacy(self) -> DataFrame:
         return fc.forecast_score(
-            self.roster, self._blueprint_b, self.student_top_point_mastery_legacy, self.missing_rate
+            self.roster, self.blueprint_all, self.student_top_point_mastery_legacy, self.missing_rate
         )
 
     @cached
     def forecast_ceiling(self) -> DataFrame:
         return fc.forecast_ceiling(
             self.study_plan_full, self.point_values_all, self.top_point_values_all,
-            self._blueprint_b, self.forecast_score,
+            self.blueprint_all, self.forecast_score,
         )
 
     @cached
@@ -447,7 +463,7 @@ class ExamAnalysis:
         return fc.forecast_ceiling(
             self.weak_points_legacy, self.point_values_all,
             self.top_point_values_legacy_all,
-            self._blueprint_b, self.forecast_score_legacy, self.point_multiplicity,
+            self.blueprint_all, self.forecast_score_legacy, self.point_multiplicity,
         )
 
     @cached

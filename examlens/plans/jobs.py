@@ -24,6 +24,7 @@ from examlens.sources.tables import ExamTables
 
 def analysis(spark: SparkSession, tables_dir: str, **params) -> ExamAnalysis:
     """The analysis over the tables in ``tables_dir``."""
+    params.setdefault("materialize", True)
     return ExamAnalysis(ExamTables(spark, tables_dir), **params)
 
 
