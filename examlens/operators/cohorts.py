@@ -28,14 +28,34 @@ def _in_band(total: str):
     return (F.col("interval_min") <= F.col(total)) & (F.col(total) <= F.col("interval_max"))
 
 
+def band_points(bands: DataFrame) -> DataFrame:
+    """Bands expanded to one row per whole number they cover: (anchor, bounds, _k)."""
+    return bands.withColumn("_k", F.explode(F.sequence(F.col("interval_min").cast("long"),
+                                                       F.col("interval_max").cast("long"))))
+
+
+def band_join(df: DataFrame, bands: DataFrame, total: str) -> DataFrame:
+    """Rows of ``df`` paired with every band whose inclusive bounds hold ``total``.
+
+    ``bands`` is either the band table (joined by a broadcast nested-loop
+    join, one comparison per row and band) or :func:`band_points` of it, in
+    which case a total only meets the bands covering its whole part: an
+    equi-join on floor(total) with the exact bounds re-checked, so each row
+    costs a hash lookup instead of a pass over all bands.
+    """
+    if "_k" not in bands.columns:
+        return df.join(bands, _in_band(total))
+    keyed = df.withColumn("_k", F.floor(F.col(total)).cast("long"))
+    return keyed.join(bands, "_k").where(_in_band(total)).drop("_k")
+
+
 def band_membership(roster: DataFrame, bands: DataFrame) -> DataFrame:
     """Roster students with every band their total falls into.
 
-    ``bands`` is expected to be broadcast (a small catalog checked by size),
-    so this range join streams the roster through a nested-loop join with no
-    shuffle.
+    ``bands`` is small and broadcast (see :func:`band_join`), so the roster
+    streams through the join with no shuffle.
     """
-    return roster.join(bands, _in_band("totalscore")).select(
+    return band_join(roster, bands, "totalscore").select(
         "examid", "classesid", "studentid",
         F.col("anchor").alias("totalscore"),
         F.col("totalscore").alias("studenttotal"),
@@ -58,7 +78,7 @@ def cohort_baseline(mastery: DataFrame, bands: DataFrame, tag: str, rate_col: st
         F.sum(rate_col).alias("_sum"),
         F.count(rate_col).alias("_rated"),
     )
-    per_band = partial.join(bands, _in_band("totalscore")).groupBy(
+    per_band = band_join(partial, bands, "totalscore").groupBy(
         "examid", "classesid", "anchor", tag
     ).agg(
         F.sum("_n").alias("_n"),

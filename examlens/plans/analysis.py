@@ -333,7 +333,17 @@ class ExamAnalysis:
     # ----- cohorts and recommendations ------------------------------------------------
     @cached
     def bands(self) -> DataFrame:
-        return self._small(co.score_bands(self.t.score_interval), "score_interval")
+        """The score bands, broadcast; expanded to whole-number points when that stays small.
+
+        The expansion's size (the sum of band widths) is checked with one
+        aggregation over the small band table; beyond the broadcast limit the
+        plain bands are used with a nested-loop join.
+        """
+        bands = co.score_bands(self.t.score_interval)
+        width = bands.agg(F.sum(F.col("interval_max") - F.col("interval_min") + 1).alias("w")).first()["w"]
+        if width is not None and 0 < width <= self.broadcast_rows:
+            return self._small(co.band_points(bands), factor=int(width))
+        return self._small(bands, "score_interval")
 
     @cached
     def band_membership(self) -> DataFrame:

@@ -23,11 +23,12 @@ def test_no_cartesian_or_python(spark, small_dir, name):
 
 
 def test_scores_scan_is_pruned(spark, small_dir):
-    text = plan_text(jobs.student_point_mastery(spark, small_dir))
+    lazy = jobs.analysis(spark, small_dir, materialize=False)
+    text = plan_text(lazy.student_point_mastery)
     scans = [l for l in text.splitlines() if "ReadSchema" in l and "problemnumber" in l]
     assert scans and all("markerid" not in l and "sourcefile" not in l for l in scans)
 
 
-def test_band_join_broadcasts_the_bands(spark, small_dir):
+def test_band_join_is_a_broadcast_hash_join(spark, small_dir):
     text = plan_text(jobs.band_membership(spark, small_dir))
-    assert "BroadcastNestedLoopJoin" in text and "BuildRight" in text
+    assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" not in text
