@@ -28,7 +28,7 @@ from examlens.operators import forecast as fc
 from examlens.operators import recommend as rc
 from examlens.operators import reports as rp
 from examlens.operators import roster as ro
-from examlens.session import work_dir
+from examlens.session import materialized
 from examlens.sources.tables import ExamTables
 
 cached = functools.cached_property
@@ -65,14 +65,14 @@ class ExamAnalysis:
 
         Catalyst prunes each branch's copy differently, so the copies do not
         share an exchange and would each be recomputed from the score rows.
-        With ``materialize`` the intermediate is checkpointed once into the
-        session's checkpoint folder (shared storage on a cluster), which also
-        cuts its lineage: a lost executor costs a re-read, not a recompute.
+        With ``materialize`` the intermediate is written once as a table in the
+        session's checkpoint folder (shared storage on a cluster) and read
+        back, which also cuts its lineage: a lost executor costs a re-read,
+        not a recompute.
         """
         if not self.materialize:
             return df
-        work_dir(self.t.spark)
-        return df.checkpoint(eager=True)
+        return materialized(df, "shared")
 
     # ----- sizing ---------------------------------------------------------
     def _small(self, df: DataFrame, *tables: str, factor: int = 1) -> DataFrame:

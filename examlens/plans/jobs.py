@@ -24,10 +24,19 @@ from examlens.sources.tables import ExamTables
 
 def analysis(spark: SparkSession, tables_dir: str, **params) -> ExamAnalysis:
     """The analysis over the tables in ``tables_dir``."""
-    params.setdefault("materialize", True)
     return ExamAnalysis(ExamTables(spark, tables_dir), **params)
 
 
+def shared(spark: SparkSession, tables_dir: str) -> ExamAnalysis:
+    """The analysis with roster, rates and mastery written once as tables.
+
+    For results whose plans read those intermediates in several branches
+    (the student row against its cohort, forecasts against plans): each
+    branch would otherwise recompute them from the score rows.
+    """
+    return analysis(spark, tables_dir, materialize=True)
+
+
 def clean_score_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).clean_score_cells
 
@@ -110,55 +119,55 @@ def cohort_type_baseline_legacy(spark: SparkSession, tables_dir: str) -> DataFra
     return analysis(spark, tables_dir).cohort_type_baseline_legacy
 
 def weak_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).weak_points
+    return shared(spark, tables_dir).weak_points
 
 def weak_points_floor_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).weak_points_floor_total
+    return shared(spark, tables_dir).weak_points_floor_total
 
 def weak_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).weak_types
+    return shared(spark, tables_dir).weak_types
 
 def weak_types_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).weak_types_legacy
+    return shared(spark, tables_dir).weak_types_legacy
 
 def study_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).study_plan
+    return shared(spark, tables_dir).study_plan
 
 def type_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).type_priorities
+    return shared(spark, tables_dir).type_priorities
 
 def problem_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).problem_difficulty
 
 def difficulty_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).difficulty_profile
+    return shared(spark, tables_dir).difficulty_profile
 
 def syllabus_blueprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).syllabus_blueprint
 
 def forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).forecast_score
+    return shared(spark, tables_dir).forecast_score
 
 def forecast_score_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).forecast_score_legacy
+    return shared(spark, tables_dir).forecast_score_legacy
 
 def forecast_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).forecast_ceiling
+    return shared(spark, tables_dir).forecast_ceiling
 
 def forecast_ceiling_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).forecast_ceiling_legacy
+    return shared(spark, tables_dir).forecast_ceiling_legacy
 
 def forecast_ceiling_per_student(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).forecast_ceiling_per_student
+    return shared(spark, tables_dir).forecast_ceiling_per_student
 
 def exam_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).exam_total_quantiles
 
 def report_study_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_study_plan
+    return shared(spark, tables_dir).report_study_plan
 
 def report_type_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_type_recommendations
+    return shared(spark, tables_dir).report_type_recommendations
 
 def report_student_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).report_student_summary
@@ -188,10 +197,10 @@ def report_student_type_rates(spark: SparkSession, tables_dir: str) -> DataFrame
     return analysis(spark, tables_dir).report_student_type_rates
 
 def report_knowledge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_knowledge_map
+    return shared(spark, tables_dir).report_knowledge_map
 
 def report_knowledge_map_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_knowledge_map_parents
+    return shared(spark, tables_dir).report_knowledge_map_parents
 
 def report_school_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).report_school_scores
@@ -252,4 +261,4 @@ def drop_working_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def student_performance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each student from their marks on easy and on hard questions."""
-    return analysis(spark, tables_dir).student_performance_labels
+    return shared(spark, tables_dir).student_performance_labels

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analysis is designed for: adaptive execution (runtime join
 # selection, partition coalescing and skew-join splitting), UTC timestamps.
@@ -62,3 +62,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder under :func:`work_dir` and read it back.
+
+    The returned DataFrame scans the written table: its lineage is cut, so
+    later plans neither recompute ``df`` nor lose it with an executor. Unlike
+    an eager RDD checkpoint, the plan runs once.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
