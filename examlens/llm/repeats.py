@@ -1,8 +1,9 @@
 """Exact repeated substrings across documents, by an enhanced suffix array in buckets.
 
 Every window of ``length`` bytes holds one anchor: its k-byte string with the
-smallest hash. Windows in a row with the same anchor travel together, as one
-stretch of text, to the bucket of that anchor, so all occurrences of a
+smallest hash. First only hashes travel, to find the anchors that two documents
+share. Windows in a row with the same shared anchor then travel together, as
+one stretch of text, to the bucket of that anchor, so all occurrences of a
 repeated window meet in one task. There the stretches are sorted from their
 anchors on (a sparse suffix array) with the common prefix lengths of
 neighbours. An interval of that array shares what follows the anchor; testing
@@ -23,8 +24,10 @@ from pyspark.sql import types as T
 ANCHOR = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Text hashed at once in a task, and stretches of text meant for one bucket.
-SLICE_BYTES = 1 << 21
-BUCKET_BYTES = 12 << 20
+SLICE_BYTES = 1 << 20
+BUCKET_BYTES = 8 << 20
+# Text of the documents that one task cuts, or sends stretches of.
+BLOCK_BYTES = 6 << 20
 SPANS_ONLY = -1
 
 
@@ -65,9 +68,9 @@ def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
 
 def gather(text: np.ndarray, start: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
     """One row per stretch: ``size`` bytes from ``start``, filled up with zeros to ``width``."""
-    at = np.arange(width)
-    rows = text[np.minimum(start[:, None] + at, len(text) - 1)]
-    rows[at >= size[:, None]] = 0
+    padded = np.concatenate([text, np.zeros(width, np.uint8)])
+    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[start]
+    rows[np.arange(width, dtype=np.uint8) >= size[:, None].astype(np.uint8)] = 0
     return rows
 
 
@@ -124,11 +127,11 @@ class Stretch:
     def pack(doc, start, windows, behind, text) -> bytes:
         parts = [np.asarray(v, t).tobytes() for v, (_, t) in zip((doc, start, windows, behind), Stretch.FIELDS, strict=True)]
         raw = len(doc).to_bytes(8, "little") + b"".join(parts) + text.tobytes()
-        return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+        return packed(raw)
 
     @staticmethod
-    def unpack(packed: bytes) -> list[np.ndarray]:
-        raw = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    def unpack(value: bytes) -> list[np.ndarray]:
+        raw = unpacked(value)
         n, at, out = int.from_bytes(raw[:8], "little"), 8, []
         for _, kind in Stretch.FIELDS:
             out.append(np.frombuffer(raw, kind, n, at))
@@ -136,67 +139,120 @@ class Stretch:
         return [*out, np.frombuffer(raw, np.uint8, offset=at)]
 
 
-def repeated_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, start, end): bytes of each document covered by windows that start in a smaller id too; spans may overlap."""
-    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
-    buckets = int(size * 4 // BUCKET_BYTES) + 1
+def packed(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def unpacked(value: bytes) -> bytes:
+    return pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True)
+
+
+def sliced(batches: Iterator[tuple[list, list]], length: int) -> Iterator[list]:
+    """(text, id, offset) of about SLICE_BYTES of text at a time; a longer document is cut, its windows whole."""
+    held, n = [], 0
+    for ids, texts in batches:
+        for i, raw in zip(ids, texts, strict=True):
+            text = np.frombuffer(raw, np.uint8)
+            for at in range(0, max(0, len(text) - length + 1), SLICE_BYTES // 4):
+                held.append((text[at : at + SLICE_BYTES // 4 + length - 1], i, at))
+                n += len(held[-1][0])
+                if n >= SLICE_BYTES:
+                    yield held
+                    held, n = [], 0
+    if held:
+        yield held
+
+
+def all_stretches(held: list, length: int) -> tuple[np.ndarray, ...]:
+    """(doc, first window in the document, windows, bytes before the anchor, anchor's hash, place in the slice)."""
+    found, begin = [], 0
+    for piece, i, at in held:
+        first, windows, anchor, h = stretches(piece, length)
+        found.append((np.full(len(first), i), first + at, windows, anchor - first, h, first + begin))
+        begin += len(piece)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def anchor_keys(doc: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """What tells a document's anchors apart: its id mixed with 32 bits of the anchor's hash."""
+    return doc.astype(np.uint64) * MIX + (h >> np.uint64(32))
+
+
+def by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(group, its rows) for every group."""
+    order = np.argsort(group, kind="stable")
+    names, cuts = np.unique(group[order], return_index=True)
+    yield from zip(names.tolist(), np.split(order, cuts[1:]), strict=True)
+
+
+def shared_anchors(texts: DataFrame, length: int, buckets: int, blocks: int) -> DataFrame:
+    """(block, keys): for each block of documents, the keys of its anchors that two documents share."""
+    sent = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("packed", T.BinaryType())])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in sliced(((b.column(0).to_pylist(), b.column(1).to_pylist()) for b in batches), length):
+            doc, _, _, _, h, _ = all_stretches(held, length)
+            rows = [(b, packed(doc[some].tobytes() + (h[some] >> np.uint64(32)).astype("<u4").tobytes())) for b, some in by_group((h % np.uint64(buckets)).astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=sent.names)
+
+    def meet(table: pa.Table) -> pa.Table:
+        docs, codes = [], []
+        for value in table.column("packed").to_pylist():
+            raw = unpacked(value)
+            docs.append(np.frombuffer(raw, "<i8", len(raw) // 12))
+            codes.append(np.frombuffer(raw, "<u4", offset=len(raw) // 12 * 8))
+        doc, code = np.concatenate(docs), np.concatenate(codes)
+        by = np.argsort(code)
+        begin = np.flatnonzero(np.r_[True, code[by][1:] != code[by][:-1]])
+        two = np.maximum.reduceat(doc[by], begin) > np.minimum.reduceat(doc[by], begin)
+        some = by[np.repeat(two, np.diff(np.r_[begin, len(by)]))]
+        keys = anchor_keys(doc[some], code[some].astype(np.uint64) << np.uint64(32))
+        rows = [(b, keys[at].tobytes()) for b, at in by_group(doc[some] % blocks)] if len(some) else []
+        return pa.table({"block": pa.array([r[0] for r in rows], pa.int64()), "keys": pa.array([r[1] for r in rows], pa.binary())})
+
+    return texts.select("id", "raw").mapInArrow(send, sent).groupBy("bucket").applyInArrow(meet, "block long, keys binary")
+
+
+def repeated_spans(texts: DataFrame, length: int, buckets: int, blocks: int) -> DataFrame:
+    """(block, id, start, end): bytes of each document covered by windows that start in a smaller id too; spans may overlap."""
     dealt = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("kind", T.IntegerType()), T.StructField("packed", T.BinaryType())])
-    spans = T.StructType([T.StructField(c, T.LongType()) for c in ("id", "start", "end")])
     reach = length - ANCHOR
 
-    def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """(text, ids, offsets, starts) with about SLICE_BYTES of text; a longer document is cut, windows whole."""
-        held, n = [], 0
-        for batch in batches:
-            for i, raw in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = np.frombuffer(raw.as_buffer(), np.uint8) if raw.is_valid else np.zeros(0, np.uint8)
-                for at in range(0, max(0, len(text) - length + 1), SLICE_BYTES // 4):
-                    piece = text[at : at + SLICE_BYTES // 4 + length - 1].copy()
-                    held.append((piece, i, at))
-                    n += len(piece)
-                    if n >= SLICE_BYTES:
-                        yield held
-                        held, n = [], 0
-        if held:
-            yield held
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in sliced(batches):
+    def deal(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        rows: list[tuple] = []
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(k, np.uint64) for k in shared.column("keys").to_pylist())]))
+        for held in sliced([(docs.column("id").to_pylist(), docs.column("raw").to_pylist())] if len(keys) else [], length):
+            found = all_stretches(held, length)
+            key = anchor_keys(found[0], found[4])
+            there = keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key
+            if not there.any():
+                continue
+            doc, start, windows, behind, h, where = (x[there] for x in found)
             text = np.concatenate([x[0] for x in held])
-            found, begin = [], 0
-            for piece, i, at in held:
-                first, windows, anchor, h = stretches(piece, length)
-                found.append((np.full(len(first), i), first + at, windows, anchor - first, h, first + begin))
-                begin += len(piece)
-            doc, start, windows, behind, h, where = (np.concatenate(x) for x in zip(*found, strict=True))
-            # Equal stretches here: only the smallest id goes on, as the others repeat it wholly.
-            block = gather(text, where, windows + length - 1, 2 * length - ANCHOR + 3 & ~7)
+            # Equal stretches here: only the smallest id's go on, as the others repeat them wholly.
+            block = gather(text, where, windows + length - 1, 2 * length - ANCHOR + 7 & ~7)
             whole = np.zeros(len(doc), np.uint64)
             for word in block.view("<u8").T:
                 whole = (whole + word + np.uint64(1)) * MIX
                 whole ^= whole >> np.uint64(32)
             by = np.lexsort((doc, whole))
             lead = np.r_[True, whole[by][1:] != whole[by][:-1]]
-            least = doc[by][np.flatnonzero(lead)][np.cumsum(lead) - 1]
-            copy = by[doc[by] > least]
-            same = np.stack([doc[copy], start[copy], start[copy] + windows[copy] + length - 1], axis=1)
-            keep = np.sort(by[doc[by] == least])
-            bucket = (h[keep] % np.uint64(buckets)).astype(np.int64)
-            keep = keep[np.argsort(bucket, kind="stable")]
-            names, cuts = np.unique(np.sort(bucket), return_index=True)
-            rows = []
-            for b, some in zip(names.tolist(), np.split(keep, cuts[1:]), strict=True):
+            first = doc[by] == doc[by][np.flatnonzero(lead)][np.cumsum(lead) - 1]
+            copy, keep = by[~first], by[first]
+            for b, at in by_group((h[keep] % np.uint64(buckets)).astype(np.int64)):
+                some = keep[at]
                 sizes = windows[some] + length - 1
                 flat = np.repeat(where[some] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
                 rows.append((b, 0, Stretch.pack(doc[some], start[some], windows[some], behind[some], text[flat])))
-            if len(same):
-                rows.append((int(same[0, 1] + same[0, 0]) % buckets, SPANS_ONLY, joined(same).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.binary()), strict=True)], names=dealt.names)
+            if len(copy):
+                same = joined(np.stack([doc[copy], start[copy], start[copy] + windows[copy] + length - 1], axis=1))
+                rows.append((int(same[0].sum()) % buckets, SPANS_ONLY, same.tobytes()))
+        return pa.table({f.name: pa.array([r[i] for r in rows], t) for i, (f, t) in enumerate(zip(dealt.fields, (pa.int64(), pa.int32(), pa.binary()), strict=True))})
 
     def match(table: pa.Table) -> pa.Table:
-        kind, packed = table.column("kind").to_pylist(), table.column("packed").to_pylist()
-        out = [np.frombuffer(p, np.int64).reshape(-1, 3) for k, p in zip(kind, packed, strict=True) if k == SPANS_ONLY]
-        parts = [Stretch.unpack(p) for k, p in zip(kind, packed, strict=True) if k != SPANS_ONLY]
+        kind, values = table.column("kind").to_pylist(), table.column("packed").to_pylist()
+        out = [np.frombuffer(p, np.int64).reshape(-1, 3) for k, p in zip(kind, values, strict=True) if k == SPANS_ONLY]
+        parts = [Stretch.unpack(p) for k, p in zip(kind, values, strict=True) if k != SPANS_ONLY]
         if parts:
             doc, start, windows, behind, text = (np.concatenate(x) for x in zip(*parts, strict=True))
             windows, behind = windows.astype(np.int64), behind.astype(np.int64)
@@ -215,11 +271,12 @@ def repeated_spans(docs: DataFrame, length: int, id_col: str, text_col: str) ->
                 marked = equal_windows(doc, right, left, behind, windows, length)
                 out.append(runs(doc, start + behind, marked, length))
         rows = joined(np.concatenate(out)) if out else np.zeros((0, 3), np.int64)
-        return pa.table({name: rows[:, i] for i, name in enumerate(spans.names)})
+        return pa.table({"block": rows[:, 0] % blocks, "id": rows[:, 0], "start": rows[:, 1], "end": rows[:, 2]})
 
+    shared = shared_anchors(texts, length, buckets, blocks)
     return (
-        docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).where(F.col(id_col).isNotNull())
-        .mapInArrow(deal, dealt).groupBy("bucket").applyInArrow(match, spans)
+        texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(deal, dealt)
+        .groupBy("bucket").applyInArrow(match, "block long, id long, start long, end long")
     )
 
 
@@ -249,31 +306,29 @@ def drop_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     input, as UTF-8 bytes, and never cross documents; ``removed_spans`` are
     maximal (start, end) in bytes. Null texts count as empty. Rows with the same
     id count as one document's parts and never repeat each other; rows with a
-    null id are dropped; other columns are left out. ``length`` is 28 to 200.
+    null id are dropped; other columns are left out. ``length`` is 28 to 120.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias(id_col), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("raw")).where(F.col(id_col).isNotNull())
-    marks = repeated_spans(docs, length, id_col, text_col).groupBy(F.col("id").alias("span_id")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
-    whole = texts.join(marks.hint("shuffle_hash"), F.col(id_col) == F.col("span_id"), "left").select(id_col, "raw", "spans")
-    schema = f"{id_col} long, n_bytes long, kept binary, removed_spans array<struct<start:bigint,end:bigint>>"
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("raw")).where("id is not null")
+    size = texts.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
+    blocks = next(n for n in range(size // BLOCK_BYTES + 2, 1 << 62) if all(n % k for k in range(2, int(n**0.5) + 1)))  # a prime spreads any ids
+    texts = texts.select(F.pmod("id", F.lit(blocks)).alias("block"), "id", "raw")
+    spans = repeated_spans(texts, length, size // (2 * BUCKET_BYTES) + 1, blocks)
+
+    def cut(whole: pa.Table, marks: pa.Table) -> pa.Table:
+        merged = joined(np.stack([marks.column(c).to_numpy() for c in ("id", "start", "end")], axis=1))
+        ids = whole.column("id").to_pylist()
+        begin, end = (np.searchsorted(merged[:, 0], ids, side).tolist() for side in ("left", "right"))
+        kept, removed, sizes = [], [], []
+        for raw, a, b in zip(whole.column("raw").to_pylist(), begin, end, strict=True):
+            spans, at, parts = merged[a:b, 1:].tolist(), 0, []
+            for first, last in spans:
+                parts.append(raw[at:first])
+                at = last
+            kept.append(b"".join([*parts, raw[at:]]))
+            removed.append([{"start": first, "end": last} for first, last in spans])
+            sizes.append(len(raw))
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            kept, removed, sizes = [], [], []
-            spans = batch.column(2)
-            values = spans.flatten()
-            pairs = np.stack([np.zeros(len(values), np.int64), values.field(0).to_numpy(), values.field(1).to_numpy()], axis=1)
-            ends = np.cumsum(spans.value_lengths().fill_null(0).to_numpy())
-            for raw, end, begin in zip(batch.column(1).to_pylist(), ends, np.r_[0, ends], strict=False):
-                merged = joined(pairs[begin:end])[:, 1:].tolist()
-                at, parts = 0, []
-                for a, b in merged:
-                    parts.append(raw[at:a])
-                    at = b
-                kept.append(b"".join([*parts, raw[at:]]))
-                removed.append([{"start": a, "end": b} for a, b in merged])
-                sizes.append(len(raw))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, kind)], names=[id_col, "n_bytes", "kept", "removed_spans"])
-
-    return whole.mapInArrow(cut, schema)
+        return pa.table({id_col: whole.column("id"), "n_bytes": pa.array(sizes, pa.int64()), "kept": pa.array(kept, pa.binary()), "removed_spans": pa.array(removed, kind)})
+
+    schema = f"{id_col} long, n_bytes long, kept binary, removed_spans array<struct<start:bigint,end:bigint>>"
+    return texts.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(cut, schema)
