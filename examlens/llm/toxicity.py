@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 22
 # Labelled documents the model is fitted on at most, taken by a hash of their ids.
-SAMPLE = 16000
+SAMPLE = 10000
 # Features in fewer labelled documents than this are left out of the model.
 LEAST_DOCUMENTS = 4
 TEXT_AT_ONCE = 1 << 20
@@ -63,8 +63,11 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 3, alpha:
     Each coordinate has its own learning rate, which falls with the gradients
     it has seen, and stays at zero until their sum exceeds ``l1``.
     """
-    common = np.flatnonzero(np.bincount(np.concatenate(rows), minlength=BUCKETS) >= LEAST_DOCUMENTS)
-    place = np.full(BUCKETS, -1)
+    documents = np.zeros(BUCKETS, np.int32)
+    for at in rows:
+        documents[at] += 1
+    common = np.flatnonzero(documents >= LEAST_DOCUMENTS)
+    place = np.full(BUCKETS, -1, np.int32)
     place[common] = np.arange(len(common))
     rows = [at[at >= 0] for at in (place[r] for r in rows)]
     z, n = np.zeros(len(common)), np.zeros(len(common))
@@ -111,11 +114,18 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, id_col: str =
                 out += [x.astype("<u4").tobytes() for x in np.split(key % BUCKETS, cuts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["label", "at"])
 
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select("label", F.col(text_col).cast("binary")).mapInArrow(hashed, "label int, at binary").toArrow()
-    if not rows.num_rows:
-        return np.zeros(0, int), np.zeros(0), 0.0
-    found = sorted(zip(rows.column("at").to_pylist(), rows.column("label").to_pylist(), strict=True))  # the same model whatever order rows arrive in
-    return fit_ftrl([np.frombuffer(a, np.uint32) for a, _ in found], np.array([y for _, y in found], float))
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("label", pa.int32()), ("at", pa.binary())]))
+        if rows.num_rows:
+            rows = rows.sort_by([("at", "ascending"), ("label", "ascending")])  # the same model whatever order rows arrive in
+            at, weight, bias = fit_ftrl([np.frombuffer(a.as_buffer(), np.uint32) for a in rows.column("at")], rows.column("label").to_numpy().astype(float))
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, at]), pa.array(np.r_[bias, weight])], names=["bucket", "weight"])
+
+    sample_features = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select("label", F.col(text_col).cast("binary")).mapInArrow(hashed, "label int, at binary")
+    model = sample_features.repartition(1).mapInArrow(trained, "bucket long, weight double").collect()  # one task, as the sample is bounded
+    bias = [r["weight"] for r in model if r["bucket"] < 0]
+    weights = [r for r in model if r["bucket"] >= 0]
+    return np.array([r["bucket"] for r in weights], int), np.array([r["weight"] for r in weights], float), bias[0] if bias else 0.0
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
