@@ -1,26 +1,12 @@
-"""Plan-shaping helpers: guarded broadcasts and skew-safe ranks."""
+"""Plan-shaping helpers: skew-safe ranks and exact sums of marks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A side is broadcast only when an upper bound on its row count (taken from
-# the input tables it derives from) is at most this many rows. Beyond it the
-# join stays a shuffle join, which adaptive execution may still turn into a
-# broadcast at runtime or split when one key is skewed.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_bound: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its proven row bound fits ``limit``."""
-    if row_bound is not None and row_bound <= limit:
-        return F.broadcast(df)
-    return df
-
-
 def worst_rank(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
     """Descending rank where ties share the worst place: 12, 9, 9, 3 -> 1, 3, 3, 4.
 
@@ -38,3 +24,8 @@ def worst_rank(df: DataFrame, group: Sequence[str], value: str, out: str) -> Dat
     )
     ranks = counts.select(*group, value, F.sum("_n").over(running).cast("int").alias(out))
     return df.join(ranks, [*group, value])
+
+
+def sum_of_marks(marks: str) -> Column:
+    """The sum of a column of marks, free of rounding: equal marks in any order give equal totals."""
+    return F.sum(F.col(marks).cast("decimal(18,6)")).cast("double")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlens.functions.numeric import ratio, study_hours
+from examlens.functions.numeric import ratio, snap, study_hours
 
 
 def _ranked(df: DataFrame, tag: str) -> DataFrame:
+    """Rank by priority, equal ones by ``tag``; priorities equal to nine decimals are equal."""
     order = Window.partitionBy("examid", "studentid").orderBy(
-        F.col("priority").desc_nulls_last(), F.col(tag).asc()
+        snap(F.col("priority")).desc_nulls_last(), F.col(tag).asc()
     )
     return df.withColumn("rank", F.row_number().over(order))
 

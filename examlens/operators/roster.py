@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlens.functions.numeric import ratio
-from examlens.functions.plan import worst_rank
+from examlens.functions.plan import sum_of_marks, worst_rank
 
 CLASS = ["examid", "classesid"]
 
@@ -27,7 +27,7 @@ def class_roster(cells: DataFrame, student: DataFrame) -> DataFrame:
     schoolid, studentname, totalscore, classrank.
     """
     per_student = cells.groupBy("examid", "studentid").agg(
-        F.sum("studentscore").alias("totalscore"),
+        sum_of_marks("studentscore").alias("totalscore"),
         F.min("studentname").alias("studentname"),
     )
     register = student.where(F.col("classesid").isNotNull()).select("studentid", "classesid", "schoolid")

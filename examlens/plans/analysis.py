@@ -19,7 +19,6 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from examlens.functions.plan import BROADCAST_ROW_LIMIT, broadcast_if_small
 from examlens.operators import attribution as at
 from examlens.operators import cells as ce
 from examlens.operators import cohorts as co
@@ -46,8 +45,7 @@ class ExamAnalysis:
 
     def __init__(self, tables: ExamTables, cells: DataFrame | None = None, *, step: float = 5.0,
                  full_mark: float = 150.0, min_gap: float = 0.039, easy_above: float = 0.7,
-                 missing_rate: float = 1.0, as_of=None, broadcast_rows: int = BROADCAST_ROW_LIMIT,
-                 cache_dimensions: bool = True, materialize: bool = False):
+                 missing_rate: float = 1.0, as_of=None, materialize: bool = False):
         self.t = tables
         self._cells = cells
         self.step = step
@@ -56,8 +54,6 @@ class ExamAnalysis:
         self.easy_above = easy_above
         self.missing_rate = missing_rate
         self.as_of = as_of
-        self.broadcast_rows = broadcast_rows
-        self.cache_dimensions = cache_dimensions
         self.materialize = materialize
 
     def _shared(self, df: DataFrame) -> DataFrame:
@@ -74,28 +70,16 @@ class ExamAnalysis:
             return df
         return materialized(df, "shared")
 
-    # ----- sizing ---------------------------------------------------------
-    def _small(self, df: DataFrame, *tables: str, factor: int = 1) -> DataFrame:
-        """Broadcast ``df`` if the product of the named inputs' row counts fits the limit.
-
-        A table that small is also cached: it is read by many branches of the
-        plan, and the cache lets every branch scan it once it is built
-        instead of re-deriving it (lineage is kept, so a lost block is
-        rebuilt).
-        """
-        bounds = self.t.row_bounds
-        bound = factor
-        for name in tables:
-            bound *= max(bounds[name], 1)
-        if bound <= self.broadcast_rows and self.cache_dimensions:
-            df = df.cache()
-        return broadcast_if_small(df, bound, self.broadcast_rows)
-
     # ----- cells and roster -------------------------------------------------
     @cached
     def current_cells(self) -> DataFrame:
         return ce.current_cells(self.t.problem_scores)
 
+    @cached
+    def all_exams(self) -> DataFrame:
+        """Ids of every exam with a score cell, blank ones included."""
+        return (self.current_cells if self._cells is None else self._cells).select("examid").distinct()
+
     @cached
     def clean_score_cells(self) -> DataFrame:
         if self._cells is not None:
@@ -104,7 +88,7 @@ class ExamAnalysis:
 
     @cached
     def score_cell_rejects(self) -> DataFrame:
-        paper = self._small(self.t.exam_question, "exam_question")
+        paper = self.t.exam_question
         return ce.score_cell_rejects(self.current_cells, self.t.student, paper)
 
     @cached
@@ -117,8 +101,9 @@ class ExamAnalysis:
 
     @cached
     def scored_exams(self) -> DataFrame:
-        """Exam ids with at least one roster student."""
-        return self.roster.select("examid").distinct()
+        """Exam ids with at least one roster student: a score of a student with a class."""
+        placed = self.t.student.where(F.col("classesid").isNotNull())
+        return self.clean_score_cells.join(placed, "studentid", "left_semi").select("examid").distinct()
 
     def _scored(self, df: DataFrame) -> DataFrame:
         """Restrict a paper-level table to exams with roster scores."""
@@ -127,10 +112,7 @@ class ExamAnalysis:
     @cached
     def exam_info(self) -> DataFrame:
         """Paper total and syllabus of every exam (before restricting to scored exams)."""
-        return self._small(
-            self.t.exam.select(F.col("id").alias("examid"), "examtotalscore", "syllabusid"),
-            "exam",
-        )
+        return self.t.exam.select(F.col("id").alias("examid"), "examtotalscore", "syllabusid")
 
     @cached
     def exam_context(self) -> DataFrame:
@@ -142,7 +124,7 @@ class ExamAnalysis:
 
     @cached
     def target_scores(self) -> DataFrame:
-        return ro.target_scores(self.roster, self._small(self.t.exam, "exam"), self.step)
+        return ro.target_scores(self.roster, self.t.exam, self.step)
 
     # Paper-level tables are built from the dimension tables alone, over every
     # exam with an exam row: they stay small (bounded by papers and links, not
@@ -151,7 +133,7 @@ class ExamAnalysis:
     # explicitly.
     @cached
     def papers_all(self) -> DataFrame:
-        return self._small(ro.exam_papers(self.t.exam_question, self.exam_info), "exam_question")
+        return ro.exam_papers(self.t.exam_question, self.exam_info)
 
     @cached
     def exam_papers(self) -> DataFrame:
@@ -179,7 +161,7 @@ class ExamAnalysis:
 
     @cached
     def point_weights_all(self) -> DataFrame:
-        return self._small(at.tag_weights(self._point_links, "pointid"), "exam_question_point")
+        return at.tag_weights(self._point_links, "pointid")
 
     @cached
     def point_weights(self) -> DataFrame:
@@ -187,13 +169,13 @@ class ExamAnalysis:
 
     @cached
     def point_multiplicity(self) -> DataFrame:
-        return self._small(at.tag_multiplicity(self._point_links, "pointid"), "exam_question_point")
+        return at.tag_multiplicity(self._point_links, "pointid")
 
     @cached
     def point_catalog_all(self) -> DataFrame:
-        return self._small(at.point_catalog(
-            self.point_weights_all, self.exam_info, self._small(self.t.syllabus_points, "syllabus_points"),
-        ), "exam_question_point")
+        return at.point_catalog(
+            self.point_weights_all, self.exam_info, self.t.syllabus_points,
+        )
 
     @cached
     def point_catalog(self) -> DataFrame:
@@ -203,10 +185,7 @@ class ExamAnalysis:
     def point_values_all(self) -> DataFrame:
         values = at.tag_values(self.point_weights_all, self.papers_all, self.point_catalog_all, "pointid", "pointscore")
         topics = self.point_catalog_all.select("examid", "pointid", "topid")
-        return self._small(
-            values.join(topics, ["examid", "pointid"]).select("examid", "pointid", "topid", "pointscore"),
-            "exam_question_point",
-        )
+        return values.join(topics, ["examid", "pointid"]).select("examid", "pointid", "topid", "pointscore")
 
     @cached
     def point_values(self) -> DataFrame:
@@ -214,10 +193,7 @@ class ExamAnalysis:
 
     @cached
     def top_point_values_all(self) -> DataFrame:
-        return self._small(
-            at.top_point_values(self.point_values_all, self.exam_info, self.t.syllabus_points),
-            "exam_question_point",
-        )
+        return at.top_point_values(self.point_values_all, self.exam_info, self.t.syllabus_points)
 
     @cached
     def top_point_values(self) -> DataFrame:
@@ -225,9 +201,9 @@ class ExamAnalysis:
 
     @cached
     def top_point_values_legacy_all(self) -> DataFrame:
-        return self._small(at.top_point_values(
+        return at.top_point_values(
             self.point_values_all, self.exam_info, self.t.syllabus_points, self.point_multiplicity
-        ), "exam_question_point")
+        )
 
     @cached
     def top_point_values_legacy(self) -> DataFrame:
@@ -286,7 +262,7 @@ class ExamAnalysis:
 
     @cached
     def type_weights_all(self) -> DataFrame:
-        return self._small(at.tag_weights(self._type_links, "questiontypeid"), "exam_questiontype")
+        return at.tag_weights(self._type_links, "questiontypeid")
 
     @cached
     def type_weights(self) -> DataFrame:
@@ -294,13 +270,13 @@ class ExamAnalysis:
 
     @cached
     def type_multiplicity(self) -> DataFrame:
-        return self._small(at.tag_multiplicity(self._type_links, "questiontypeid"), "exam_questiontype")
+        return at.tag_multiplicity(self._type_links, "questiontypeid")
 
     @cached
     def type_catalog_all(self) -> DataFrame:
-        return self._small(at.type_catalog(
-            self.type_weights_all, self._small(self.t.questiontype_analysis, "questiontype_analysis")
-        ), "exam_questiontype")
+        return at.type_catalog(
+            self.type_weights_all, self.t.questiontype_analysis
+        )
 
     @cached
     def type_catalog_tested(self) -> DataFrame:
@@ -308,9 +284,9 @@ class ExamAnalysis:
 
     @cached
     def type_values_all(self) -> DataFrame:
-        return self._small(at.tag_values(
+        return at.tag_values(
             self.type_weights_all, self.papers_all, self.type_catalog_all, "questiontypeid", "questiontypescore"
-        ), "exam_questiontype")
+        )
 
     @cached
     def type_values(self) -> DataFrame:
@@ -333,17 +309,8 @@ class ExamAnalysis:
     # ----- cohorts and recommendations ------------------------------------------------
     @cached
     def bands(self) -> DataFrame:
-        """The score bands, broadcast; expanded to whole-number points when that stays small.
-
-        The expansion's size (the sum of band widths) is checked with one
-        aggregation over the small band table; beyond the broadcast limit the
-        plain bands are used with a nested-loop join.
-        """
-        bands = co.score_bands(self.t.score_interval)
-        width = bands.agg(F.sum(F.col("interval_max") - F.col("interval_min") + 1).alias("w")).first()["w"]
-        if width is not None and 0 < width <= self.broadcast_rows:
-            return self._small(co.band_points(bands), factor=int(width))
-        return self._small(bands, "score_interval")
+        """The score bands, one row per whole number they cover, for an equi-join."""
+        return co.band_points(co.score_bands(self.t.score_interval))
 
     @cached
     def band_membership(self) -> DataFrame:
@@ -444,8 +411,8 @@ class ExamAnalysis:
     # ----- forecast ---------------------------------------------------------------------
     @cached
     def blueprint_all(self) -> DataFrame:
-        blueprint = fc.syllabus_blueprint(self.exam_info, self._small(self.t.syllabus_top_point, "syllabus_top_point"))
-        return self._small(blueprint, "exam", "syllabus_top_point")
+        blueprint = fc.syllabus_blueprint(self.exam_info, self.t.syllabus_top_point)
+        return blueprint
 
     @cached
     def syllabus_blueprint(self) -> DataFrame:

@@ -357,11 +357,11 @@ JOIN point_values v ON v.examid = w.examid AND v.pointid = w.pointid
 -- name: study_plan
 SELECT examid, classesid, studentid, studentname, totalscore, pointid, pointname, studentpointrate,
     scoreintervalpointrate, difference, t_value, differencescore, frequency, priority,
-    CAST(row_number() OVER (PARTITION BY examid, studentid ORDER BY priority DESC NULLS LAST, pointid) AS INTEGER) AS rank
+    CAST(row_number() OVER (PARTITION BY examid, studentid ORDER BY round(priority, 9) DESC NULLS LAST, pointid) AS INTEGER) AS rank
 FROM (SELECT *, differencescore * frequency / NULLIF(t_value, 0) AS priority FROM study_plan_base)
 
 -- name: type_priorities
-SELECT *, CAST(row_number() OVER (PARTITION BY examid, studentid ORDER BY priority DESC NULLS LAST, questiontypeid) AS INTEGER) AS rank
+SELECT *, CAST(row_number() OVER (PARTITION BY examid, studentid ORDER BY round(priority, 9) DESC NULLS LAST, questiontypeid) AS INTEGER) AS rank
 FROM (
     SELECT w.*, w.difference * v.questiontypescore AS differencescore, tc.frequency,
         w.difference * v.questiontypescore * tc.frequency AS priority

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from examlens.plans import run as runs
 from examlens.plans.analysis import WORKING_TABLES, ExamAnalysis
-from examlens.session import run_dir
+from examlens.session import output_dir, run_dir
 from examlens.sources import sheets
 from examlens.sources.tables import ExamTables
 
@@ -213,25 +213,25 @@ def sheet_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_sheet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse score sheets into long rows, written as headerless CSV in a new run folder."""
-    out = run_dir(spark, "score_sheet_ingest")
+    """Parse score sheets into long rows, written as headerless CSV in its own folder."""
+    out = output_dir(spark, "score_sheet_ingest", tables_dir)
     return runs.ingest_score_sheets(ExamTables(spark, tables_dir).sheet_lines, f"{out}/long", f"{out}/rejects")
 
 
 # ----- whole runs ----------------------------------------------------------------------
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the twelve reports partitioned by exam into a new run folder; return the manifest."""
-    return runs.publish_reports(analysis(spark, tables_dir), run_dir(spark, "publish_reports"))
+    """Write the twelve reports partitioned by exam into their own folder; return the manifest."""
+    return runs.publish_reports(analysis(spark, tables_dir), output_dir(spark, "publish_reports", tables_dir))
 
 
 def exam_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every working table and report into a new run folder; return the manifest."""
-    return runs.exam_analysis_run(analysis(spark, tables_dir), run_dir(spark, "exam_analysis_run"))
+    """Write every working table and report into their own folder; return the manifest."""
+    return runs.exam_analysis_run(analysis(spark, tables_dir), output_dir(spark, "exam_analysis_run", tables_dir))
 
 
 def sheet_exam_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest score sheets and run the whole analysis on them; return the manifest."""
-    return runs.sheet_exam_analysis(ExamTables(spark, tables_dir), run_dir(spark, "sheet_exam_analysis"))
+    return runs.sheet_exam_analysis(ExamTables(spark, tables_dir), output_dir(spark, "sheet_exam_analysis", tables_dir))
 
 
 def drop_working_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

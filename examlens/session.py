@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from examlens.sources import storage
+
+_removed_at_exit: set[str] = set()
+
 # Settings the analysis is designed for: adaptive execution (runtime join
 # selection, partition coalescing and skew-join splitting), UTC timestamps.
 RECOMMENDED_CONF = {
@@ -36,42 +42,43 @@ def local_session(app: str = "examlens", cores: int | str = "*", shuffle_partiti
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for durable intermediate tables and stream progress.
 
-    Taken from the session's ``spark.checkpoint.dir`` (a folder every
-    executor can reach on a cluster). Only when the session names none, as in
-    local tests, a fresh local folder is made and set as the checkpoint dir.
+    Taken from the session's ``spark.checkpoint.dir``, a folder every executor
+    can reach. Only a session that runs in one process may name none; a fresh
+    local folder is then made and set.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="examlens-")
-        spark.sparkContext.setCheckpointDir(conf)
-        spark.conf.set("spark.checkpoint.dir", conf)
-    return conf
+    context = spark.sparkContext
+    folder = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    folder = folder or context.getCheckpointDir()
+    if not folder:
+        if not re.match(r"local($|\[)", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="examlens-")
+        context.setCheckpointDir(folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
+
+
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under :func:`work_dir` for the outputs ``name`` made from ``source``: the same on every call."""
+    return f"{work_dir(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder under :func:`work_dir` for one run's outputs."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new folder for intermediate tables, removed when the application ends."""
+    shared = f"{work_dir(spark)}/examlens-{spark.sparkContext.applicationId}"
+    if shared not in _removed_at_exit:
+        storage.remove_at_exit(spark, shared)
+        _removed_at_exit.add(shared)
+    return f"{shared}/{name}-{uuid.uuid4().hex}"
 
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in a new folder under :func:`work_dir` and read it back.
+    """Write ``df`` once as Parquet in a new folder under :func:`run_dir` and read it back.
 
     The returned DataFrame scans the written table: its lineage is cut, so
     later plans neither recompute ``df`` nor lose it with an executor. Unlike
     an eager RDD checkpoint, the plan runs once.
     """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
+    path = run_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.functions.plan import worst_rank
+from examlens.functions.plan import sum_of_marks, worst_rank
 
-# One CSV field: a quoted field ("" escapes a quote) or a run of non-commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
+# One CSV field after its comma: a quoted field ("" escapes a quote) or a run of non-commas.
+_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 # A line whose quotes parse: fields that are either fully quoted or hold no quote.
 _VALID = r'^(?:"(?:[^"]|"")*+"|[^,"]*+)(?:,(?:"(?:[^"]|"")*+"|[^,"]*+))*+$'
 # White space for "empty line" checks, including Unicode spaces.
@@ -51,7 +51,7 @@ def read_sheet_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def csv_fields(line: Column) -> Column:
     """The line's CSV fields as an array of strings, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -96,7 +96,7 @@ def _question_columns(headers: DataFrame) -> DataFrame:
     keeps only its first column.
     """
     labels = headers.select(
-        "sheetname", F.posexplode(F.slice("_header", 5, 1_000_000)).alias("_i", "_label")
+        "sheetname", F.posexplode(F.slice("_header", F.lit(5), F.greatest(F.size("_header") - 4, F.lit(0)))).alias("_i", "_label")
     ).select("sheetname", (F.col("_i") + 5).alias("_pos"), F.trim("_label").alias("_label"))
     numbered = labels.where(F.col("_label").rlike(_WHOLE)).select(
         "sheetname", "_pos", F.col("_label").try_cast("double").try_cast("int").alias("problemnumber")
@@ -135,7 +135,7 @@ def score_sheet_long(sheet_lines: DataFrame) -> DataFrame:
         "sheetname", "lineno", "problemnumber",
         F.when(cell_text.rlike(_NUMBER), cell_text.try_cast("double")).alias("studentscore"),
     ).where(F.col("studentscore").isNotNull())
-    totals = cells.groupBy("sheetname", "lineno").agg(F.sum("studentscore").alias("_sum"))
+    totals = cells.groupBy("sheetname", "lineno").agg(sum_of_marks("studentscore").alias("_sum"))
     ranked = worst_rank(
         ident.join(totals, ["sheetname", "lineno"], "left").withColumn(
             "totalscore", F.coalesce(F.col("_sum"), F.lit(0.0))

@@ -1,18 +1,14 @@
 """Input tables: declared schemas and a lazy reader over a folder of Parquet files.
 
 Each input is read with its declared schema (no inference) from
-``<tables_dir>/<name>.parquet``. Row counts of the small dimension tables are
-taken once, in one metadata-only job, and serve as proven upper bounds for
-broadcast decisions on everything derived from them.
+``<tables_dir>/<name>.parquet``.
 """
 
 from __future__ import annotations
 
-import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, I, D, TS = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampType()
@@ -48,14 +44,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "sheet_lines": _schema(("sheetname", S), ("lineno", I), ("line", S)),
 }
 
-# Tables whose size is bounded by the number of exams, papers or catalog
-# entries rather than by the number of score rows.
-DIMENSIONS = (
-    "exam", "exam_question", "exam_question_point", "exam_questiontype",
-    "syllabus_points", "syllabus_top_point", "questiontype_analysis", "score_interval",
-)
-
-
 class ExamTables:
     """Lazy access to the input tables of one dataset folder."""
 
@@ -84,14 +72,6 @@ class ExamTables:
             return self.table(name)
         raise AttributeError(name)
 
-    @functools.cached_property
-    def row_bounds(self) -> dict[str, int]:
-        """Row counts of the dimension tables, from one metadata-only job."""
-        parts = [self.table(n).select(F.lit(n).alias("t")) for n in DIMENSIONS]
-        union = functools.reduce(DataFrame.unionAll, parts)
-        counts = {r["t"]: int(r["n"]) for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return {n: counts.get(n, 0) for n in DIMENSIONS}
-
 
 def with_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> ExamTables:
     """ExamTables over in-memory DataFrames (tests, derived inputs)."""

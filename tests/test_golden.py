@@ -9,7 +9,7 @@ from examlens.sources.tables import with_tables
 
 @pytest.fixture(scope="module")
 def a(spark):
-    return ExamAnalysis(with_tables(spark, golden.tables(spark)), cache_dimensions=False)
+    return ExamAnalysis(with_tables(spark, golden.tables(spark)))
 
 
 def by(df, *keys):
