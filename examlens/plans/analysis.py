@@ -26,6 +26,7 @@ from examlens.operators import difficulty as di
 from examlens.operators import forecast as fc
 from examlens.operators import recommend as rc
 from examlens.operators import reports as rp
+from examlens.operators import progress as pg
 from examlens.operators import roster as ro
 from examlens.session import materialized
 from examlens.sources.tables import ExamTables
@@ -506,6 +507,14 @@ class ExamAnalysis:
     def report_school_scores(self) -> DataFrame:
         return rp.report_school_scores(self.roster, self.exam_info)
 
+    @cached
+    def exam_trend(self) -> DataFrame:
+        return pg.exam_trend(self.roster, self.t.exam)
+
+    @cached
+    def class_point_heatmap(self) -> DataFrame:
+        return pg.class_point_heatmap(self.roster, self.weak_points, self.point_catalog)
+
     def output(self, name: str) -> DataFrame:
         """The working table or report called ``name``."""
         return getattr(self, name)

@@ -262,3 +262,13 @@ def drop_working_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_performance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each student from their marks on easy and on hard questions."""
     return shared(spark, tables_dir).student_performance_labels
+
+
+def exam_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's change of total rate and class rank between exams on one syllabus."""
+    return analysis(spark, tables_dir).exam_trend
+
+
+def class_point_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class and tested knowledge point, the share of students who are weak in it."""
+    return shared(spark, tables_dir).class_point_heatmap
