@@ -48,6 +48,15 @@ def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+def finished_tables(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` whose Spark write has completed."""
+    storage, where = _open(spark, path)
+    if not storage.exists(where):
+        return []
+    folders = [f.getPath() for f in storage.listStatus(where) if f.isDirectory()]
+    return sorted(f.getName() for f in folders if exists(spark, f"{f}/_SUCCESS"))
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have the storage remove ``path``, made by this application, when the application ends."""
     storage, where = _open(spark, path)

@@ -10,12 +10,13 @@ result: no lost and no repeated rows.
 * :func:`start_sheet_stream` parses each arriving score-sheet file on its own
   (ranks are per file) and appends its long rows and rejected lines.
 * :func:`start_cell_upsert_stream` keeps one current row per score cell:
-  a row replaces the stored one only if its ``loadedat`` is greater, and a
-  newer blank row blanks the cell. Blank cells are kept in the state as
-  tombstones so that an older row arriving later cannot bring a cell back;
-  :func:`current_cell_table` shows the non-blank cells. The state is
-  partitioned by exam and a hash bucket of the student, and a batch rewrites
-  only the partitions it touches.
+  a row replaces an earlier one only if its ``loadedat`` is greater, and a
+  newer blank row blanks the cell. Every batch writes its newest cells to a
+  folder of its own and no written folder is ever changed in place, so a stop
+  at any moment loses nothing. Blank cells stay in those folders, so that an
+  older row arriving later cannot bring a cell back;
+  :func:`current_cell_table` reads the newest row of every cell and shows the
+  non-blank ones.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from examlens.operators.cells import CELL_KEY, current_cells
-from examlens.sources import sheets
+from examlens.operators.cells import clean_score_cells, current_cells
+from examlens.sources import sheets, storage
 from examlens.sources.tables import SCHEMAS
 
-STATE_BUCKETS = 16
+CELLS = "examid string, studentid string, problemnumber int, studentname string, studentscore double, loadedat timestamp"
 
 
 # ----- score sheets ------------------------------------------------------------
@@ -68,43 +69,39 @@ def sheet_stream_rejects(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 # ----- score cells ---------------------------------------------------------------
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("studentid"), F.lit(buckets)).cast("int"))
+def _stored_cells(spark: SparkSession, table_dir: str, first: int = 0, below: float = float("inf")) -> DataFrame:
+    """Cells written by the batches from ``first`` on, from as few folders as cover them.
 
-
-def merge_cells(state: DataFrame, batch_cells: DataFrame) -> DataFrame:
-    """Newest row per cell over the stored cells and a batch of latest cells.
-
-    Both inputs carry the cell key, studentname, studentscore and loadedat
-    (blank cells included). The merge keeps the greater ``loadedat``; it is
-    idempotent and order-free, so replays and any arrival order agree.
+    Folders are named for the first and last batch they hold; only those of
+    fewer than ``below`` batches are read. Unfinished ones are passed over:
+    what they would hold still lies in smaller folders.
     """
-    both = state.select(*CELL_KEY, "loadedat", "studentscore", "studentname").unionByName(
-        batch_cells.select(*CELL_KEY, "loadedat", "studentscore", "studentname")
-    )
-    newest = both.groupBy(*CELL_KEY).agg(F.max(F.struct("loadedat", "studentscore", "studentname")).alias("_c"))
-    return newest.select(
-        *CELL_KEY, F.col("_c.studentname").alias("studentname"),
-        F.col("_c.studentscore").alias("studentscore"), F.col("_c.loadedat").alias("loadedat"),
-    )
+    spans = [tuple(int(x) for x in name.split("-")[1:]) for name in storage.finished_tables(spark, table_dir)]
+    paths, covered_from = [], float("inf")
+    for start, end in sorted((s for s in spans if s[0] >= first and s[1] - s[0] + 1 < below), key=lambda s: (-s[1], s[0])):
+        if end < covered_from:
+            paths.append(_cell_folder(table_dir, start, end))
+            covered_from = start
+    return spark.read.schema(CELLS).parquet(*paths) if paths else spark.createDataFrame([], CELLS)
 
 
-def _state_schema() -> str:
-    return ("examid string, studentid string, problemnumber int, studentname string, "
-            "studentscore double, loadedat timestamp, bucket int")
+def _cell_folder(table_dir: str, first: int, last: int) -> str:
+    return f"{table_dir}/cells-{first}-{last}"
 
 
-def start_cell_upsert_stream(spark: SparkSession, landing_dir: str, state_dir: str, staging_dir: str,
-                             checkpoint_dir: str, files_per_batch: int = 1, buckets: int = STATE_BUCKETS,
+def start_cell_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                             files_per_batch: int = 1, merge_every: int = 16,
                              available_now: bool = True) -> StreamingQuery:
-    """Stream score-row files into the current-cell table at ``state_dir``.
+    """Stream score-row files into the current-cell table at ``table_dir``.
 
-    Per batch: the batch's latest row per cell is merged with the stored rows
-    of the (exam, bucket) partitions it touches; the merged partitions are
-    staged under ``staging_dir/batch=<id>`` and then replace those partitions
-    of the state (dynamic partition overwrite). Untouched partitions are
-    never rewritten.
+    Each batch writes its newest row per cell. Every ``merge_every`` batches
+    their folders are merged into one, every ``merge_every`` of those into a
+    larger one, and so on, so a reader opens few folders and a row is rewritten
+    only as often as the table has such levels. Merged folders are not removed.
+    ``table_dir`` and ``checkpoint_dir`` belong together.
     """
+    if merge_every < 2:
+        raise ValueError("merge_every must be at least 2")
     source = (
         spark.readStream.schema(SCHEMAS["problem_scores"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -112,29 +109,20 @@ def start_cell_upsert_stream(spark: SparkSession, landing_dir: str, state_dir: s
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = _with_bucket(current_cells(batch), buckets)
-        touched = incoming.select("examid", "bucket").distinct()
-        stored = spark.read.schema(_state_schema()).parquet(state_dir)
-        stored = stored.join(touched, ["examid", "bucket"], "left_semi")
-        merged = _with_bucket(merge_cells(stored, incoming), buckets)
-        staged = f"{staging_dir}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.schema(_state_schema()).parquet(staged).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("examid", "bucket").parquet(state_dir)
-        )
-
-    # An empty state table, so the first batch can read it.
-    spark.createDataFrame([], _state_schema()).write.mode("append").partitionBy("examid", "bucket").parquet(state_dir)
+        current_cells(batch).write.mode("overwrite").parquet(_cell_folder(table_dir, batch_id, batch_id))
+        size = merge_every
+        while (batch_id + 1) % size == 0:
+            first = batch_id + 1 - size
+            # a batch done again after a stop must not read the folder that it replaces
+            merged = current_cells(_stored_cells(spark, table_dir, first, below=size))
+            merged.write.mode("overwrite").parquet(_cell_folder(table_dir, first, batch_id))
+            size *= merge_every
+
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_cell_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained cells without tombstones: one row per non-blank cell."""
-    return (
-        spark.read.schema(_state_schema()).parquet(state_dir)
-        .where(F.col("studentscore").isNotNull())
-        .select(*CELL_KEY, "studentname", "studentscore", "loadedat")
-    )
+def current_cell_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained cells: one row per non-blank cell."""
+    return clean_score_cells(_stored_cells(spark, table_dir))
