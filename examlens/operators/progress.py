@@ -1,11 +1,11 @@
-"""Progress over time and over a class: trends between exams, and where a class is weak."""
+"""Progress over time and over a class: trends, corrected results, weak points of a class, and report cards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlens.functions.numeric import ratio, round_half_up
+from examlens.functions.numeric import ratio, round_half_up, snap
 
 
 def exam_trend(roster: DataFrame, exam: DataFrame) -> DataFrame:
@@ -37,3 +37,38 @@ def class_point_heatmap(roster: DataFrame, weak_points: DataFrame, catalog: Data
     shown = classes.join(catalog.select("examid", "pointid", "pointname"), "examid").join(weak, [*keys, "pointid"], "left")
     count = F.coalesce("weakstudents", F.lit(0).cast("long"))
     return shown.select(*keys, "pointid", "pointname", "students", count.alias("weakstudents"), (count / F.col("students")).alias("weakshare"))
+
+
+def result_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Students of an earlier roster whose total or class rank has changed since, or who are gone from it."""
+    old = before.select("examid", "studentid", "classesid", F.col("totalscore").alias("oldtotalscore"), F.col("classrank").alias("oldclassrank"))
+    new = after.select("examid", "studentid", F.col("totalscore").alias("newtotalscore"), F.col("classrank").alias("newclassrank"))
+    same = snap(F.col("oldtotalscore")).eqNullSafe(snap(F.col("newtotalscore"))) & F.col("oldclassrank").eqNullSafe(F.col("newclassrank"))
+    return old.join(new, ["examid", "studentid"], "left").where(~same).select(
+        "examid", "classesid", "studentid", "oldtotalscore", "oldclassrank", "newtotalscore", "newclassrank")
+
+
+def _in_rank_order(plan: DataFrame, item: str, out: str, *more: Column) -> DataFrame:
+    """Per student and exam, the plan's items as a list in rank order."""
+    ranked = F.array_sort(F.collect_list(F.struct("rank", item)))
+    return plan.groupBy("examid", "studentid").agg(F.transform(ranked, lambda r: r[item]).alias(out), *more)
+
+
+def student_report_card(roster: DataFrame, targets: DataFrame, forecast: DataFrame, ceiling: DataFrame,
+                        plan: DataFrame, types: DataFrame) -> DataFrame:
+    """One row per student and exam: standing, next target, forecasts, and what to study first.
+
+    Students without advice have empty lists and no study hours; a forecast
+    they lack is null.
+    """
+    keys = ["examid", "studentid"]
+    card = roster.join(targets.select(*keys, "targetscore"), keys, "left")
+    card = card.join(forecast.select(*keys, "gaokao_score"), keys, "left")
+    card = card.join(ceiling.select(*keys, "gaokao_promote_score"), keys, "left")
+    card = card.join(_in_rank_order(plan, "pointid", "studypoints", F.sum("t_value").alias("studyhours")), keys, "left")
+    card = card.join(_in_rank_order(types, "questiontypeid", "studytypes"), keys, "left")
+    none = F.array().cast("array<string>")
+    return card.select(
+        "examid", "classesid", "studentid", "studentname", "totalscore", "classrank", "targetscore", "gaokao_score",
+        "gaokao_promote_score", F.coalesce("studypoints", none).alias("studypoints"),
+        F.coalesce("studyhours", F.lit(0.0)).alias("studyhours"), F.coalesce("studytypes", none).alias("studytypes"))

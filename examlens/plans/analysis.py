@@ -14,6 +14,7 @@ passes the cells parsed from score sheets instead.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from examlens.operators import cells as ce
 from examlens.operators import cohorts as co
 from examlens.operators import difficulty as di
 from examlens.operators import forecast as fc
+from examlens.operators import quality as qu
 from examlens.operators import recommend as rc
 from examlens.operators import reports as rp
 from examlens.operators import progress as pg
@@ -515,6 +517,31 @@ class ExamAnalysis:
     def class_point_heatmap(self) -> DataFrame:
         return pg.class_point_heatmap(self.roster, self.weak_points, self.point_catalog)
 
+    def result_changes(self, published_at: dt.datetime) -> DataFrame:
+        """Students whose total or rank has changed since results were published."""
+        known = ce.clean_score_cells(self.t.problem_scores.where(F.col("loadedat") <= F.lit(published_at)))
+        return pg.result_changes(ro.class_roster(known, self.t.student), self.roster)
+
+    @cached
+    def student_report_card(self) -> DataFrame:
+        return pg.student_report_card(
+            self.class_roster, self.target_scores, self.forecast_score, self.forecast_ceiling_per_student,
+            self.study_plan, self.type_priorities,
+        )
+
+    # ----- papers ---------------------------------------------------------------------------
+    @cached
+    def exam_setup_issues(self) -> DataFrame:
+        t = self.t
+        return qu.exam_setup_issues(
+            t.exam, t.exam_question, t.exam_question_point, t.exam_questiontype,
+            t.syllabus_points, t.syllabus_top_point, t.questiontype_analysis,
+        )
+
+    @cached
+    def question_discrimination(self) -> DataFrame:
+        return qu.question_discrimination(self.problem_rates_full, self.roster)
+
     def output(self, name: str) -> DataFrame:
         """The working table or report called ``name``."""
         return getattr(self, name)

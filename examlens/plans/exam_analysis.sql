@@ -474,3 +474,48 @@ SELECT md5(concat_ws(chr(31), 'report_knowledge_map', coalesce('v' || p.examid,
     CAST(trunc(CAST(p.studentpointrate * 100 AS DECIMAL(38,9))) AS INTEGER) AS studentpointrate,
     pc.parentid, pc.topid
 FROM study_plan p JOIN point_catalog pc ON pc.examid = p.examid AND pc.pointid = p.pointid
+
+-- name: exam_setup_issues
+WITH asked AS (
+    SELECT q.id AS questionid, q.examid, q.score, e.syllabusid FROM exam_question q JOIN exam e ON e.id = q.examid
+)
+SELECT id AS examid, 'paper_total' AS issue, id AS item FROM exam e
+WHERE examtotalscore IS NULL OR round(examtotalscore, 9) <> round((SELECT coalesce(sum(score), 0) FROM asked a WHERE a.examid = e.id), 9)
+UNION SELECT examid, 'zero_marks', questionid FROM asked WHERE score = 0
+UNION SELECT examid, 'no_point', questionid FROM asked WHERE questionid NOT IN (SELECT examquestionid FROM exam_question_point)
+UNION SELECT examid, 'no_type', questionid FROM asked WHERE questionid NOT IN (SELECT examquestionid FROM exam_questiontype)
+UNION SELECT a.examid, 'unknown_point', l.pointid FROM asked a JOIN exam_question_point l ON l.examquestionid = a.questionid
+WHERE NOT EXISTS (SELECT 1 FROM syllabus_points s WHERE s.syllabusid = a.syllabusid AND s.pointid = l.pointid)
+UNION SELECT a.examid, 'unknown_type', l.questiontypeid FROM asked a JOIN exam_questiontype l ON l.examquestionid = a.questionid
+WHERE NOT EXISTS (SELECT 1 FROM questiontype_analysis t WHERE t.id = l.questiontypeid)
+UNION SELECT e.id, 'unmatched_topic', t.toppointname FROM exam e JOIN syllabus_top_point t ON t.syllabusid = e.syllabusid
+WHERE NOT EXISTS (SELECT 1 FROM syllabus_points s WHERE s.syllabusid = e.syllabusid AND s.pointname = t.toppointname)
+
+-- name: question_discrimination
+SELECT examid, problemid, problemnumber, count(*) AS students,
+    CASE WHEN min(x) < max(x) AND min(round(y, 6)) < max(round(y, 6)) THEN round(corr(x, y), 6) END AS discrimination
+FROM (
+    SELECT p.*, coalesce(r.studentscore, 0) AS x, c.totalscore - coalesce(r.studentscore, 0) AS y
+    FROM exam_papers p JOIN class_roster c ON c.examid = p.examid
+    LEFT JOIN problem_rates r ON r.problemid = p.problemid AND r.examid = p.examid AND r.studentid = c.studentid
+    WHERE p.problemid IN (SELECT problemid FROM problem_rates)
+) GROUP BY examid, problemid, problemnumber
+
+-- name: published_roster
+SELECT *, CAST(count(*) OVER (PARTITION BY examid, classesid ORDER BY totalscore DESC
+    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS classrank
+FROM (
+    SELECT c.examid, c.studentid, s.classesid, sum(c.studentscore) AS totalscore
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY examid, studentid, problemnumber ORDER BY loadedat DESC) AS rn
+        FROM problem_scores WHERE loadedat <= '2026-01-01 00:00:00'
+    ) c JOIN student s ON s.studentid = c.studentid AND s.classesid IS NOT NULL
+    WHERE rn = 1 AND c.studentscore IS NOT NULL
+    GROUP BY c.examid, c.studentid, s.classesid
+)
+
+-- name: result_changes
+SELECT o.examid, o.classesid, o.studentid, o.totalscore AS oldtotalscore, o.classrank AS oldclassrank,
+    n.totalscore AS newtotalscore, n.classrank AS newclassrank
+FROM published_roster o LEFT JOIN class_roster n ON n.examid = o.examid AND n.studentid = o.studentid
+WHERE round(o.totalscore, 9) IS DISTINCT FROM round(n.totalscore, 9) OR o.classrank IS DISTINCT FROM n.classrank

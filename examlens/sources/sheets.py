@@ -145,6 +145,32 @@ def score_sheet_long(sheet_lines: DataFrame) -> DataFrame:
     return ranked.join(cells, ["sheetname", "lineno"]).select(*SHEET_LONG_COLUMNS)
 
 
+def sheet_cell_rejects(sheet_lines: DataFrame, student: DataFrame, exam_question: DataFrame) -> DataFrame:
+    """Cells of accepted lines that can't count, with file, line, text and the first reason.
+
+    Reasons, in order: not_a_number, unknown_student, no_class, not_on_paper,
+    out_of_range (below 0, or above the marks of every question with that
+    number). Missing and blank cells are skipped.
+    """
+    columns = _question_columns(_headers(sheet_lines))
+    text = F.get(F.col("_f"), F.col("_pos") - 1)
+    cells = accepted_sheet_lines(sheet_lines).join(columns, "sheetname").select(
+        "sheetname", "lineno", "problemnumber", F.get("_f", F.lit(0)).alias("examid"), F.get("_f", F.lit(1)).alias("studentid"),
+        text.alias("celltext"), F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast("double")).alias("_score"),
+    ).where(~F.col("celltext").rlike(_BLANK))
+    register = student.groupBy("studentid").agg(F.max(F.col("classesid").isNotNull()).alias("_placed"))
+    paper = exam_question.groupBy("examid", F.col("questionno").alias("problemnumber")).agg(F.max("score").alias("_marks"), F.lit(True).alias("_asked"))
+    reason = (
+        F.when(F.col("_score").isNull(), "not_a_number")
+        .when(F.col("_placed").isNull(), "unknown_student")
+        .when(~F.col("_placed"), "no_class")
+        .when(F.col("_asked").isNull(), "not_on_paper")
+        .when((F.col("_score") < 0) | (F.col("_score") > F.col("_marks")), "out_of_range")
+    )
+    checked = cells.join(register, "studentid", "left").join(paper, ["examid", "problemnumber"], "left")
+    return checked.select("sheetname", "lineno", "problemnumber", "examid", "studentid", "celltext", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def sheet_cells(long_rows: DataFrame) -> DataFrame:
     """Analysis cells from sheet rows: one per (examid, studentid, problemnumber).
 

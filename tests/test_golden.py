@@ -109,3 +109,20 @@ def test_reports(a):
     assert plan[("s2", "A")]["gap_pct"] == 3  # raw gap 0.0357
     ids = [r["id"] for r in a.report_student_point_rates.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_report_card(a):
+    cards = by(a.student_report_card, "studentid")
+    assert set(cards) == {"s1", "s2", "s3", "s4"}
+    bo = cards["s2"]
+    assert (bo["targetscore"], bo["studypoints"], bo["studyhours"]) == (105.0, ["A", "C"], 1.0)
+    assert bo["gaokao_promote_score"] == pytest.approx(114.6)
+    di = cards["s4"]  # no band, so no advice
+    assert (di["studypoints"], di["studyhours"], di["studytypes"]) == ([], 0.0, [])
+
+
+def test_result_changes(a):
+    # before T1 only s2's first mark (10) and s3's later blanked one (45) were known
+    changed = by(a.result_changes(golden.T0), "studentid")
+    assert {s: (r["oldtotalscore"], r["oldclassrank"], r["newtotalscore"], r["newclassrank"]) for s, r in changed.items()} == {
+        "s2": (10.0, 2, 100.0, 3), "s3": (45.0, 1, 60.0, 4)}

@@ -62,3 +62,17 @@ def test_read_whole_files_round_trip(spark, tmp_path):
     assert sorted((r["studentid"], r["problemnumber"], r["studentscore"], r["classrank"]) for r in long_rows) == [
         ("s1", 1, 5.0, 1), ("s1", 2, 4.0, 1), ("s2", 2, 5.0, 2),
     ]
+
+
+def test_cells_that_cannot_count(spark):
+    # made-up sheet for the test: s2 has no class, "ghost" is unknown, question 9 is not on the paper
+    lines = spark.createDataFrame(
+        [("s.csv", 1, "e,s,n,name,1,2,9,note"), ("s.csv", 2, ",,,,"), ("s.csv", 3, 'E1,s1,01,Al,11,"absent, ill",1,x'),
+         ("s.csv", 4, "E1,s2,02,Bo,5, ,"), ("s.csv", 5, "E1,ghost,03,Cy,-1"), ("s.csv", 6, "E1,s1,01,Al,-1,10"), ("s.csv", 7, "E1,s1,01,Al,1,2,3,4,5")],
+        "sheetname string, lineno int, line string")
+    student = spark.createDataFrame([("s1", "C1"), ("s2", None)], "studentid string, classesid string")
+    paper = spark.createDataFrame([("E1", 1, 10.0), ("E1", 2, 10.0)], "examid string, questionno int, score double")
+    got = {(r["lineno"], r["problemnumber"]): (r["celltext"], r["reason"]) for r in sheets.sheet_cell_rejects(lines, student, paper).collect()}
+    assert got == {
+        (3, 1): ("11", "out_of_range"), (3, 2): ("absent, ill", "not_a_number"), (3, 9): ("1", "not_on_paper"),
+        (4, 1): ("5", "no_class"), (5, 1): ("-1", "unknown_student"), (6, 1): ("-1", "out_of_range")}
