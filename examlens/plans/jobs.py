@@ -9,19 +9,22 @@ streams live in :mod:`examlens.plans.run` and :mod:`examlens.streaming`.
 
 from __future__ import annotations
 
-import functools
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from examlens.plans import run as runs
-from examlens.plans.analysis import WORKING_TABLES, ExamAnalysis
-from examlens.session import output_dir, run_dir
+from examlens.plans import warehouse
+from examlens.plans.analysis import ExamAnalysis
+from examlens.session import output_dir
 from examlens.sources import sheets
 from examlens.sources.tables import ExamTables
 
 
+# When results were last published, unless a caller says otherwise.
+PUBLISHED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
+
 def analysis(spark: SparkSession, tables_dir: str, **params) -> ExamAnalysis:
     """The analysis over the tables in ``tables_dir``."""
     return ExamAnalysis(ExamTables(spark, tables_dir), **params)
@@ -38,10 +41,14 @@ def shared(spark: SparkSession, tables_dir: str) -> ExamAnalysis:
 
 
 def clean_score_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).clean_score_cells
+    """The current score cells, stored as a table of their own."""
+    out = output_dir(spark, "score_cells", tables_dir)
+    return runs.store_result(analysis(spark, tables_dir), "clean_score_cells", out)
 
 def score_cell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).score_cell_rejects
+    """Current cells that fail a check, stored in a quarantine table."""
+    out = output_dir(spark, "score_cells", tables_dir)
+    return runs.store_result(analysis(spark, tables_dir), "score_cell_rejects", out)
 
 def class_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis(spark, tables_dir).class_roster
@@ -234,29 +241,10 @@ def sheet_exam_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.sheet_exam_analysis(ExamTables(spark, tables_dir), output_dir(spark, "sheet_exam_analysis", tables_dir))
 
 
-def drop_working_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expose the working tables as views, count them, then drop the views again.
-
-    Returns (name, kind, dropped, rows): what was removed and how many rows
-    each held. Only views this call created are dropped.
-    """
-    a = analysis(spark, tables_dir)
-    prefix = "examlens_" + run_dir(spark, "views").rstrip("/").rsplit("-", 1)[-1] + "_"
-    names = []
-    for name in WORKING_TABLES:
-        view = prefix + name
-        a.output(name).createOrReplaceTempView(view)
-        names.append(view)
-    counts = {
-        r["name"]: r["rows"]
-        for r in functools.reduce(
-            DataFrame.unionByName,
-            [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("name"), "rows") for v in names],
-        ).collect()
-    }
-    dropped = runs.drop_working_tables(spark, names)
-    rows = spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "name string, rows bigint")
-    return dropped.join(rows, "name", "left")
+def analysis_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the analysis as tables of the current database; return the description of their columns."""
+    folder = output_dir(spark, "analysis_warehouse", tables_dir)
+    return warehouse.store(shared(spark, tables_dir), spark.catalog.currentDatabase(), folder)
 
 
 def student_performance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,3 +260,30 @@ def exam_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_point_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per class and tested knowledge point, the share of students who are weak in it."""
     return shared(spark, tables_dir).class_point_heatmap
+
+
+def exam_setup_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults in papers, links and syllabus names that would lose or invent marks."""
+    return analysis(spark, tables_dir).exam_setup_issues
+
+
+def question_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each question separates strong from weak students."""
+    return shared(spark, tables_dir).question_discrimination
+
+
+def student_report_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report card per student and exam."""
+    return shared(spark, tables_dir).student_report_card
+
+
+def result_changes(spark: SparkSession, tables_dir: str, published_at: dt.datetime = PUBLISHED_AT) -> DataFrame:
+    """Students whose total or class rank has changed since results were published."""
+    return analysis(spark, tables_dir).result_changes(published_at)
+
+
+def sheet_cell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score-sheet cells that can't count, written to their own quarantine folder."""
+    t = ExamTables(spark, tables_dir)
+    out = output_dir(spark, "sheet_cell_rejects", tables_dir)
+    return runs.quarantine_sheet_cells(t, out)
