@@ -92,6 +92,18 @@ def test_repeated_lines(docs, texts, no_docs):
     assert substring_dedup.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_repeated_passage_within_lines(spark):
+    passage = "So it went. The first vole saw nine planks at dusk. No. Every other vole had gone home before then!"
+    rows = {1: f"One two three. {passage}", 2: f"Other words stand here before So it went.{passage[11:]} And these five words follow it.\nSo it went.",
+            3: f"{passage}\nSo it went.", 4: "So it went. Nothing else is the same in here.", 5: f"A b c\n{passage.upper()}"}
+    got = {r["doc_id"]: r for r in substring_dedup.drop_repeated_lines(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
+    assert got[1]["text"] == rows[1] and got[1]["removed_spans"] == [] and got[4]["text"] == rows[4]
+    assert got[2]["text"] == "Other words stand here before So it went. And these five words follow it.\nSo it went."
+    assert got[3]["text"] == "So it went. \nSo it went."  # no line before it opens with these three words
+    assert got[5]["text"] == "A b c"
+    assert [rows[2][a:b] for a, b in got[2]["removed_spans"]] == ["The first vole saw nine planks at dusk. No. ", "Every other vole had gone home before then! "]
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
     rng = np.random.default_rng(3)
