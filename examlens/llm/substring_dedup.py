@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from examlens.session import materialized
+
 SENTENCE_END = re.compile(r"(?<=[.!?])[^\w\s]*\s+")
 
 
@@ -92,6 +94,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
     """
     units = text_units(docs, min_words, id_col, text_col)
     keepers = units.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Read from a table, the keepers are shuffled for the join, so that adaptive execution can split a very common line.
+    keepers = materialized(keepers.select("digest", "first"), "repeated-lines")
     spans = (
         units.join(keepers, "digest").where(F.struct("id", "start") != F.col("first"))
         .groupBy(F.col("id").alias("span_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
