@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from examlens.session import materialized
+
 # Kind, pattern, and the group that holds the secret value. Java's (?i) covers ASCII letters only.
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2), "access": (r"AKIA[A-Z0-9]{16,}+", 0), "hex": (r"[0-9a-f]{24,}+", 0)}
@@ -55,10 +57,13 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     share an id must not differ in text, as their spans are merged.
     """
     found = candidates(docs, id_col, text_col, owner, repository).withColumn("secret", F.sha2("value", 256)).drop("value")
+    found = materialized(found, "secret-candidates")  # few rows, read twice: texts are searched once
     spread = (
         found.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
         .groupBy("secret").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
     )
+    # Read from a table, so that adaptive execution can split the join on a very common value.
+    spread = materialized(spread, "secret-owners")
     live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     told = found.join(spread, "secret").withColumn("live", live).where(f"live or kind <> {KINDS.index('opaque')}")
     return told.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "kind", "end", "live"))).alias("spans"))
