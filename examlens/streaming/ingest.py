@@ -69,8 +69,9 @@ def sheet_stream_rejects(spark: SparkSession, quarantine_dir: str) -> DataFrame:
 
 
 # ----- score cells ---------------------------------------------------------------
-def _stored_cells(spark: SparkSession, table_dir: str, first: int = 0, below: float = float("inf")) -> DataFrame:
-    """Cells written by the batches from ``first`` on, from as few folders as cover them.
+def stored_cells(spark: SparkSession, table_dir: str, first: int = 0, below: float = float("inf"),
+                 until: float = float("inf")) -> DataFrame:
+    """Cells written by the batches from ``first`` on and before ``until``, from as few folders as cover them.
 
     Folders are named for the first and last batch they hold; only those of
     fewer than ``below`` batches are read. Unfinished ones are passed over:
@@ -78,7 +79,7 @@ def _stored_cells(spark: SparkSession, table_dir: str, first: int = 0, below: fl
     """
     spans = [tuple(int(x) for x in name.split("-")[1:]) for name in storage.finished_tables(spark, table_dir)]
     paths, covered_from = [], float("inf")
-    for start, end in sorted((s for s in spans if s[0] >= first and s[1] - s[0] + 1 < below), key=lambda s: (-s[1], s[0])):
+    for start, end in sorted((s for s in spans if s[0] >= first and s[1] < until and s[1] - s[0] + 1 < below), key=lambda s: (-s[1], s[0])):
         if end < covered_from:
             paths.append(_cell_folder(table_dir, start, end))
             covered_from = start
@@ -89,6 +90,18 @@ def _cell_folder(table_dir: str, first: int, last: int) -> str:
     return f"{table_dir}/cells-{first}-{last}"
 
 
+def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, merge_every: int) -> None:
+    """Write a batch's newest row per cell to its own folder, and merge folders where a level is full."""
+    current_cells(batch).write.mode("overwrite").parquet(_cell_folder(table_dir, batch_id, batch_id))
+    size = merge_every
+    while (batch_id + 1) % size == 0:
+        first = batch_id + 1 - size
+        # a batch done again after a stop must not read the folder that it replaces
+        merged = current_cells(stored_cells(spark, table_dir, first, below=size))
+        merged.write.mode("overwrite").parquet(_cell_folder(table_dir, first, batch_id))
+        size *= merge_every
+
+
 def start_cell_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                              files_per_batch: int = 1, merge_every: int = 16,
                              available_now: bool = True) -> StreamingQuery:
@@ -109,14 +122,7 @@ def start_cell_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: s
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current_cells(batch).write.mode("overwrite").parquet(_cell_folder(table_dir, batch_id, batch_id))
-        size = merge_every
-        while (batch_id + 1) % size == 0:
-            first = batch_id + 1 - size
-            # a batch done again after a stop must not read the folder that it replaces
-            merged = current_cells(_stored_cells(spark, table_dir, first, below=size))
-            merged.write.mode("overwrite").parquet(_cell_folder(table_dir, first, batch_id))
-            size *= merge_every
+        store_batch(spark, batch, batch_id, table_dir, merge_every)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -125,4 +131,4 @@ def start_cell_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: s
 
 def current_cell_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The maintained cells: one row per non-blank cell."""
-    return clean_score_cells(_stored_cells(spark, table_dir))
+    return clean_score_cells(stored_cells(spark, table_dir))
