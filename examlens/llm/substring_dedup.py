@@ -34,10 +34,12 @@ def units_of(line: str, min_words: int) -> list[tuple[int, int, list[str]]]:
 
 
 def text_units(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, start, end, digest) of every part of every line, but for whole lines of fewer than ``min_words`` words.
+    """(id, start, end, digest) of every part of every line that isn't blank.
 
     Offsets count characters of the original text. The digest is of the part
-    in lower case with single spaces between its words.
+    in lower case with single spaces between its words. A whole line of fewer
+    than ``min_words`` words has digests of its own kind, as it repeats other
+    lines but not the short opening of a longer one.
     """
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("digest", T.BinaryType())])
 
@@ -48,8 +50,9 @@ def text_units(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col
                 start = 0
                 for line in (text or "").split("\n"):
                     units = units_of(line, min_words)
-                    for begin, end, words in units if len(units) > 1 or len(units[0][2]) >= min_words else []:
-                        for column, value in zip(out, (i, start + begin, start + end, xxhash.xxh128_digest(" ".join(words))), strict=True):
+                    mark = "\n" if len(units) == 1 and len(units[0][2]) < min_words else ""
+                    for begin, end, words in units if units[0][2] else []:
+                        for column, value in zip(out, (i, start + begin, start + end, xxhash.xxh128_digest(mark + " ".join(words))), strict=True):
                             column.append(value)
                     start += len(line) + 1
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k == 3 else pa.int64()) for k, c in enumerate(out)], names=schema.names)
@@ -60,7 +63,7 @@ def text_units(docs: DataFrame, min_words: int, id_col: str = "doc_id", text_col
 def settled(text: str, spans: list[tuple[int, int]], min_words: int) -> list[tuple[int, int]]:
     """The repeated parts to remove: a line's short opening goes only together with what follows it."""
     begins = {start for start, _ in spans}
-    return [(start, end) for start, end in spans if end in begins or len(text[start:end].split()) >= min_words]
+    return [(start, end) for start, end in spans if end in begins or text[end : end + 1] in ("", "\n") or len(text[start:end].split()) >= min_words]
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -84,11 +87,12 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of ``docs``, the text without repeated lines and sentences, plus ``removed_spans``.
 
-    A passage that stands within lines is found by its sentences. One repeats
-    another if both have the same words, whatever their case and spacing. The
-    occurrence with the smallest (id, offset) stays. ``removed_spans`` lists
-    (start, end) of what is removed from the original text, empty if nothing.
-    Shorter lines than ``min_words`` stay. Null texts stay null.
+    Every line counts, however short, but for blank ones, which stay. A passage
+    that stands within lines is found by its sentences of at least
+    ``min_words`` words. One repeats another if both have the same words,
+    whatever their case and spacing. The occurrence with the smallest
+    (id, offset) stays. ``removed_spans`` lists (start, end) of what is removed
+    from the original text, empty if nothing. Null texts stay null.
     Rows that share an id share their removed lines' offsets, so ids should be
     unique; rows with a null id are returned as they are.
     """

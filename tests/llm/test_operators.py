@@ -80,7 +80,7 @@ def test_repeated_lines(docs, texts, no_docs):
         kept, at, spans = [], 0, []
         for line in (text or "").split("\n"):
             key = " ".join(line.lower().split())
-            if len(key.split()) >= 5 and key in seen:
+            if key and key in seen:
                 spans.append((at, at + len(line)))
             else:
                 kept.append(line)
@@ -99,11 +99,19 @@ def test_repeated_passage_within_lines(spark):
     got = {r["doc_id"]: r for r in substring_dedup.drop_repeated_lines(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
     assert got[1]["text"] == rows[1] and got[1]["removed_spans"] == [] and got[4]["text"] == rows[4]
     assert got[2]["text"] == "Other words stand here before So it went. And these five words follow it.\nSo it went."
-    assert got[3]["text"] == "So it went. \nSo it went."  # no line before it opens with these three words
+    assert got[3]["text"] == "So it went. "  # no line before it opens with these three words, but one consists of them
     assert got[5]["text"] == "A b c"
     assert [rows[2][a:b] for a, b in got[2]["removed_spans"]] == ["The first vole saw nine planks at dusk. No. ", "Every other vole had gone home before then! "]
 
 
+def test_repeated_short_lines(spark):
+    """Lines of few words, or of many characters without a space, go like any other."""
+    rows = {1: "All rights reserved.\n\n黄昏时分第一只田鼠看见了九块木板。其他田鼠都已经回家了。\nx", 2: "No. Every other vole had gone home.\n\nALL  rights reserved.\n\nend",
+            3: "黄昏时分第一只田鼠看见了九块木板。其他田鼠都已经回家了。\nNo.\nEnd", 4: "x"}
+    got = {r["doc_id"]: r["text"] for r in substring_dedup.drop_repeated_lines(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()}
+    assert got == {1: rows[1], 2: "No. Every other vole had gone home.\n\n\nend", 3: "No.", 4: ""}
+
+
 def test_similar_vectors(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
     rng = np.random.default_rng(3)
