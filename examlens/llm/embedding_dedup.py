@@ -24,6 +24,8 @@ SAMPLE = 16384
 MAX_CELLS = 2048
 # Vectors a task holds and compares guests with.
 BLOCK = 4096
+# More than products of unit vectors, and distances derived from them, are off by.
+ROUNDING = 1e-7
 
 
 def usable_vector(values: list | None) -> np.ndarray | None:
@@ -127,15 +129,16 @@ def compare_cells(distinct: DataFrame, centroids: np.ndarray, blocks: np.ndarray
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, parts = shared.value
-        between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-300))
+        between = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 rows = batch.slice(at, 1024)
                 near = matrix(rows.column(2).to_pylist(), size) @ centres.T
                 home = near.argmax(axis=1)
                 own = near[np.arange(len(near)), home][:, None]
-                # How far the hyperplane between both centres is; a partner on its far side needs it in reach.
-                sent = ((own - near) / between[home] <= reach) & (np.arange(len(centres)) > home[:, None])
+                # A partner on the far side of the hyperplane between both centres needs it in reach. Centres may nearly
+                # coincide, so their distance, then mostly rounding, isn't divided by.
+                sent = (own - near <= reach * between[home] + ROUNDING) & (np.arange(len(centres)) > home[:, None])
                 row, cell = np.nonzero(sent)
                 ids = rows.column(0).to_numpy()
                 block = (ids % 1000003) % parts[home]

@@ -129,6 +129,20 @@ def test_similar_vectors(spark, monkeypatch):
     assert embedding_dedup.near_duplicates(frame.where("false")).count() == 0
 
 
+def test_vectors_of_nearly_one_direction(spark, monkeypatch):
+    """Copies that differ by length and rounding fall into several cells whose centres nearly coincide."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    rng = np.random.default_rng(4)
+    one = rng.normal(size=16)
+    rows = [(i, (one * rng.uniform(0.1, 9)).astype("f4").astype(float).tolist() if i % 3 else rng.normal(size=16).tolist()) for i in range(600)]
+    units = np.array([v for _, v in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    got = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i]["n_links"] for i in range(600)] == links.tolist()
+    assert {got[i]["component_id"] for i in range(600) if i % 3} == {min(got[i]["component_id"] for i in range(600) if i % 3)}
+
+
 def test_toxicity_held_out(spark):
     rng = random.Random(1)
     texts = [(i, prose(rng, rng.randint(0, 80)) + (" blockhead " if i % 5 == 0 else " ") + prose(rng, 20), int(i % 5 == 0)) for i in range(900)]
