@@ -78,7 +78,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     Vectors are linked if their cosine is at least ``threshold``;
     ``component_id`` is the smallest id reachable by links and ``kept`` marks
     that one representative. Vectors that are null, empty, zero or hold null or
-    non-finite parts link with nothing. Vectors of unequal length compare as if
+    non-finite parts link with nothing, nor do those with a null id. Vectors of unequal length compare as if
     the shorter one went on with zeros. Equal vectors are compared once, with a
     weight. Repeated ids count as vectors of their own; other columns are left out.
     """
@@ -102,7 +102,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
         .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
     valid = units.join(classes, "digest").select(F.col("id").alias(id_col), "n_links", "component_id")
-    others = vectors.where(~_usable(vector_col)).select(F.col(id_col).cast("long").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col(id_col).cast("long").alias("component_id"))
+    others = vectors.where(~_usable(vector_col) | F.col(id_col).cast("long").isNull()).select(F.col(id_col).cast("long").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col(id_col).cast("long").alias("component_id"))
     return valid.union(others).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
 
 

@@ -143,6 +143,12 @@ def test_vectors_of_nearly_one_direction(spark, monkeypatch):
     assert {got[i]["component_id"] for i in range(600) if i % 3} == {min(got[i]["component_id"] for i in range(600) if i % 3)}
 
 
+def test_vectors_without_id(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (None, None), (None, [0.0])]
+    got = [tuple(r) for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()]
+    assert sorted(got, key=str) == [(1, 1, 1, True), (2, 1, 1, False)] + [(None, 0, None, True)] * 3
+
+
 def test_toxicity_held_out(spark):
     rng = random.Random(1)
     texts = [(i, prose(rng, rng.randint(0, 80)) + (" blockhead " if i % 5 == 0 else " ") + prose(rng, 20), int(i % 5 == 0)) for i in range(900)]
