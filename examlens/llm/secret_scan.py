@@ -38,8 +38,10 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner: Column, repos
     empty = F.array().cast("array<struct<kind:int,nth:int,gap:int,size:int,value:string>>")
     hits = F.concat(*(F.coalesce(_hits(F.col("text"), F.col(k), k, p, g), empty) for k, (p, g) in patterns.items()))
     rows = rows.select("id", "owner", "repository", F.explode(hits).alias("hit")).select("id", "owner", "repository", "hit.*")
+    # Up to the nth match, rows that share an id (and so the text) are summed together: as often as there are such rows.
     upto = Window.partitionBy("id", "kind").orderBy("nth")
-    rows = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(upto)).withColumn("start", F.col("end") - F.col("size"))
+    rows = rows.withColumn("total", F.sum(F.col("gap") + F.col("size")).over(upto)).withColumn("copies", F.expr("count(*)").over(upto))
+    rows = rows.withColumn("end", F.expr("total div (copies div (nth + 1))")).withColumn("start", F.col("end") - F.col("size"))
     opaque = F.col("kind") == KINDS.index("opaque")
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[a-z]") & F.col("value").rlike("[A-Z]")
     return rows.where((F.length("value") >= SHORTEST_VALUE) & (~opaque | mixed)).select("id", "kind", "start", "end", "value", "owner", "repository")

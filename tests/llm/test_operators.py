@@ -217,6 +217,20 @@ def test_secrets(spark):
     assert clean[1] == "é😀 [secret] x" and clean[7] == shared and clean[3] is None and clean[4] == "" and hexa not in clean[2]
 
 
+def test_secrets_of_rows_that_occur_twice(spark):
+    """The credentials here are made up for the test."""
+    key = "AKIA" + "Q7" * 10
+    text = f"é {key} and password=hunter22 then {key[:-1]}Z end token: abcdef99"
+    rows = [(1, text, "a"), (1, text, "a"), (1, text, "b"), (2, text[2:], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.find_secrets(docs, F.col("source"), F.col("source"))
+    got = {r["id"]: [(s["start"], s["end"]) for s in r["spans"] if secret_scan.KINDS[s["kind"]] != "opaque"] for r in found.collect()}
+    want = [m.span() for m in re.finditer(r"AKIA\w+|(password|token)[=:] ?\w+", text)]
+    assert got == {1: want, 2: [(a - 2, b - 2) for a, b in want]}
+    clean = sorted(r["text"] for r in secret_scan.redact(docs, found).collect())
+    assert clean == ["[secret] and [secret] then [secret] end [secret]"] + ["é [secret] and [secret] then [secret] end [secret]"] * 3
+
+
 def test_simhash(spark, docs, texts, no_docs):
     def plain(text):
         words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
