@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def worst_rank(df: DataFrame, group: Sequence[str], value: str, out: str) -> DataFrame:
     """Descending rank where ties share the worst place: 12, 9, 9, 3 -> 1, 3, 3, 4.
 
@@ -27,5 +28,13 @@ def worst_rank(df: DataFrame, group: Sequence[str], value: str, out: str) -> Dat
 
 
 def sum_of_marks(marks: str) -> Column:
-    """The sum of a column of marks, free of rounding: equal marks in any order give equal totals."""
-    return F.sum(F.col(marks).cast("decimal(18,6)")).cast("double")
+    """The sum of a column of marks: equal marks in any order give equal totals.
+
+    Marks are added as decimals, free of rounding. What a decimal can't hold,
+    digits beyond the sixth and marks of a trillion or more, is added beside
+    them as doubles, so that every mark counts and none stops the job.
+    """
+    mark = F.col(marks)
+    exact = mark.try_cast("decimal(18,6)")
+    rest = mark - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)

@@ -39,18 +39,18 @@ def current_cells(problem_scores: DataFrame) -> DataFrame:
     )
 
 
-def clean_score_cells(problem_scores: DataFrame) -> DataFrame:
-    """One row per non-blank current cell.
+def scored_cells(cells: DataFrame) -> DataFrame:
+    """The current cells that hold a score: examid, studentid, problemnumber, studentname, studentscore, loadedat.
 
-    Columns: examid, studentid, problemnumber, studentname, studentscore, loadedat.
     Scores above the marks, unknown students and numbers not on the paper are
     kept; :func:`score_cell_rejects` reports them.
     """
-    return (
-        current_cells(problem_scores)
-        .where(F.col("studentscore").isNotNull())
-        .select(*CELL_KEY, "studentname", "studentscore", "loadedat")
-    )
+    return cells.where(F.col("studentscore").isNotNull()).select(*CELL_KEY, "studentname", "studentscore", "loadedat")
+
+
+def clean_score_cells(problem_scores: DataFrame) -> DataFrame:
+    """One row per non-blank current cell of loaded score rows."""
+    return scored_cells(current_cells(problem_scores))
 
 
 def score_cell_rejects(cells: DataFrame, student: DataFrame, exam_question: DataFrame) -> DataFrame:

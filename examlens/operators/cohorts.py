@@ -28,32 +28,38 @@ def _in_band(total: str):
     return (F.col("interval_min") <= F.col(total)) & (F.col(total) <= F.col("interval_max"))
 
 
-def band_points(bands: DataFrame) -> DataFrame:
-    """Bands expanded to one row per whole number they cover: (anchor, bounds, _k)."""
-    return bands.withColumn("_k", F.explode(F.sequence(F.col("interval_min").cast("long"),
-                                                       F.col("interval_max").cast("long"))))
+def band_cells(bands: DataFrame) -> DataFrame:
+    """Bands cut into cells for an equi-join: (anchor, bounds, _size, _cell), at most 17 rows a band.
+
+    A band's cells are 1, 16, 256, ... wide, the narrowest size of which 16
+    reach over it, so a wide or open-ended band costs no more than a narrow one.
+    """
+    width = F.col("interval_max").cast("long") - F.col("interval_min").cast("long")
+    sizes = F.array(*(F.lit(16**i).cast("long") for i in range(9)))
+    size = F.element_at(F.filter(sizes, lambda s: s * 16 >= width), 1)
+    cell = lambda bound: F.floor(F.col(bound) / F.col("_size"))
+    return bands.where("interval_min <= interval_max").withColumn("_size", size).withColumn(
+        "_cell", F.explode(F.sequence(cell("interval_min"), cell("interval_max"))))
 
 
 def band_join(df: DataFrame, bands: DataFrame, total: str) -> DataFrame:
     """Rows of ``df`` paired with every band whose inclusive bounds hold ``total``.
 
-    ``bands`` is either the band table (joined by a broadcast nested-loop
-    join, one comparison per row and band) or :func:`band_points` of it, in
-    which case a total only meets the bands covering its whole part: an
-    equi-join on floor(total) with the exact bounds re-checked, so each row
-    costs a hash lookup instead of a pass over all bands.
+    ``bands`` are :func:`band_cells`. A row looks up the cell that holds its
+    total, once for every cell size in use (a single one as long as bands are
+    equally wide), and the exact bounds are checked after that: an equi-join, never a pass
+    over all bands.
     """
-    if "_k" not in bands.columns:
-        return df.join(bands, _in_band(total))
-    keyed = df.withColumn("_k", F.floor(F.col(total)).cast("long"))
-    return keyed.join(bands, "_k").where(_in_band(total)).drop("_k")
+    sizes = bands.agg(F.collect_set("_size")).scalar()
+    keyed = df.withColumn("_size", F.explode(sizes)).withColumn("_cell", F.floor(F.col(total) / F.col("_size")))
+    return keyed.join(bands, ["_size", "_cell"]).where(_in_band(total)).drop("_size", "_cell")
 
 
 def band_membership(roster: DataFrame, bands: DataFrame) -> DataFrame:
     """Roster students with every band their total falls into.
 
-    ``bands`` is small and broadcast (see :func:`band_join`), so the roster
-    streams through the join with no shuffle.
+    ``bands`` is small enough for Spark to broadcast (see :func:`band_join`),
+    so the roster streams through the join with no shuffle.
     """
     return band_join(roster, bands, "totalscore").select(
         "examid", "classesid", "studentid",

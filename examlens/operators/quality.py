@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlens.functions.numeric import round_half_up
@@ -52,27 +52,22 @@ def question_discrimination(rates: DataFrame, roster: DataFrame) -> DataFrame:
     """Per question, the correlation of its marks with each student's marks on everything else.
 
     All students of the exam count, with 0 marks where they left the question
-    blank. They enter through sums per exam, so no row is made for a blank
-    answer. The sums are exact for marks in thousandths, which tells questions
-    that all students answered alike (no correlation: null) from any other.
+    blank. They enter through the exam's mean and spread, so no row is made for
+    a blank answer. Spreads are summed around the mean, whatever the size of
+    the marks; one below a ten-trillionth of the spreads it is taken from is
+    rounding, and such a question, answered alike by all, has no correlation
+    (null).
     """
-    mark = lambda c: F.col(c).cast("decimal(12,3)")
-    total = lambda c: F.sum(c).cast("decimal(24,6)")
-    x, t = mark("studentscore"), mark("totalscore")
-    exams = roster.groupBy("examid").agg(F.count("*").alias("students"), total(t).alias("t"), total(t * t).alias("tt"))
-    sums = rates.groupBy("examid", "problemid", "problemnumber").agg(
-        total(x).alias("x"), total(x * x).alias("xx"), total(x * t).alias("xt"))
-    n = F.col("students").cast("decimal(12,0)")
-
-    def spread(products: Column, a: Column, b: Column) -> Column:
-        """n times the sum of products less the product of both sums, without rounding."""
-        short = lambda s: s.cast("decimal(18,3)")
-        return (n * products.cast("decimal(24,6)") - short(a) * short(b)).cast("double")
-
-    rest = F.col("t") - F.col("x")
-    of_x = spread(F.col("xx"), F.col("x"), F.col("x"))
-    of_rest = spread(F.col("tt") - 2 * F.col("xt") + F.col("xx"), rest, rest)
-    both = spread(F.col("xt") - F.col("xx"), F.col("x"), rest)
-    r = F.when((of_x > 0) & (of_rest > 0), both / F.sqrt(of_x) / F.sqrt(of_rest))
-    return sums.join(exams, "examid").select(
-        "examid", "problemid", "problemnumber", "students", round_half_up(r, 6).alias("discrimination"))
+    exams = roster.groupBy("examid").agg(
+        F.count("*").alias("students"), F.avg("totalscore").alias("mean"), (F.count("*") * F.var_pop("totalscore")).alias("tt"))
+    answers = rates.groupBy("examid", "problemid", "problemnumber").agg(
+        F.count("*").alias("n"), F.avg("studentscore").alias("x"), F.avg("totalscore").alias("t"),
+        F.var_pop("studentscore").alias("vx"), F.covar_pop("studentscore", "totalscore").alias("vxt"))
+    n, x = F.col("n"), F.col("x")
+    xx = n * F.col("vx") + n * (F.col("students") - n) / F.col("students") * x * x
+    xt = n * F.col("vxt") + n * x * (F.col("t") - F.col("mean"))
+    sums = answers.join(exams, "examid").withColumns({"xx": xx, "xt": xt})
+    rest = F.col("tt") - 2 * F.col("xt") + F.col("xx")
+    varies = (F.col("xx") > 1e-13 * n * x * x) & (rest > 1e-13 * (F.col("tt") + F.col("xx")))
+    r = F.when(varies, (F.col("xt") - F.col("xx")) / F.sqrt("xx") / F.sqrt(rest))
+    return sums.select("examid", "problemid", "problemnumber", "students", round_half_up(r, 6).alias("discrimination"))

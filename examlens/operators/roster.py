@@ -38,15 +38,6 @@ def class_roster(cells: DataFrame, student: DataFrame) -> DataFrame:
     )
 
 
-def exam_context(roster: DataFrame, exam: DataFrame) -> DataFrame:
-    """Paper total and syllabus of each exam with roster scores."""
-    scored = roster.select("examid").distinct()
-    return (
-        exam.select(F.col("id").alias("examid"), "examtotalscore", "syllabusid")
-        .join(scored, "examid", "left_semi")
-    )
-
-
 def class_context(roster: DataFrame) -> DataFrame:
     """Distinct (examid, schoolid, classesid) sitting each exam."""
     return roster.select("examid", "schoolid", "classesid").distinct()

@@ -1,11 +1,10 @@
 """ExamAnalysis: every working table of the exam analysis as one lazy plan.
 
 Each attribute is a DataFrame built on first access from the operators in
-:mod:`examlens.operators`; nothing runs until an action. Small catalogs and
-paper-level tables are broadcast only when the row count of the input table
-they derive from (an upper bound) is under the broadcast limit; otherwise the
-join stays a shuffle join that adaptive execution can still convert or split
-for a skewed exam.
+:mod:`examlens.operators`; nothing runs until an action. Whether a catalog
+or paper-level table is broadcast is left to Spark, which knows its size in
+bytes; any other join is a shuffle join that adaptive execution can convert,
+or split for a skewed exam.
 
 The analysis starts from *cells* (one current score per exam, student and
 question). By default they come from the loaded score rows; a sheet-based run
@@ -76,18 +75,17 @@ class ExamAnalysis:
     # ----- cells and roster -------------------------------------------------
     @cached
     def current_cells(self) -> DataFrame:
-        return ce.current_cells(self.t.problem_scores)
+        """The newest row of every score cell, blank ones included (given cells as they are)."""
+        return ce.current_cells(self.t.problem_scores) if self._cells is None else self._cells
 
     @cached
     def all_exams(self) -> DataFrame:
         """Ids of every exam with a score cell, blank ones included."""
-        return (self.current_cells if self._cells is None else self._cells).select("examid").distinct()
+        return self.current_cells.select("examid").distinct()
 
     @cached
     def clean_score_cells(self) -> DataFrame:
-        if self._cells is not None:
-            return self._cells
-        return ce.clean_score_cells(self.t.problem_scores)
+        return ce.scored_cells(self.current_cells)
 
     @cached
     def score_cell_rejects(self) -> DataFrame:
@@ -312,8 +310,8 @@ class ExamAnalysis:
     # ----- cohorts and recommendations ------------------------------------------------
     @cached
     def bands(self) -> DataFrame:
-        """The score bands, one row per whole number they cover, for an equi-join."""
-        return co.band_points(co.score_bands(self.t.score_interval))
+        """The score bands, cut into cells for an equi-join."""
+        return co.band_cells(co.score_bands(self.t.score_interval))
 
     @cached
     def band_membership(self) -> DataFrame:

@@ -24,6 +24,8 @@ _FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 _VALID = r'^(?:"(?:[^"]|"")*+"|[^,"]*+)(?:,(?:"(?:[^"]|"")*+"|[^,"]*+))*+$'
 # White space for "empty line" checks, including Unicode spaces.
 _BLANK = r'(?U)^[\s\x{1c}-\x{1f}]*$'
+# What is trimmed from labels and cells: white space of any kind.
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 # A whole-number question label (3 or 3.0) and a numeric cell.
 _WHOLE = r'^[+-]?[0-9]+(\.0*)?$'
 _NUMBER = r'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'
@@ -60,6 +62,10 @@ def csv_fields(line: Column) -> Column:
     )
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(_SPACES))
+
+
 def _considered(sheet_lines: DataFrame) -> DataFrame:
     return sheet_lines.where((F.col("lineno") >= 3) & ~F.col("line").rlike(_BLANK))
 
@@ -97,7 +103,7 @@ def _question_columns(headers: DataFrame) -> DataFrame:
     """
     labels = headers.select(
         "sheetname", F.posexplode(F.slice("_header", F.lit(5), F.greatest(F.size("_header") - 4, F.lit(0)))).alias("_i", "_label")
-    ).select("sheetname", (F.col("_i") + 5).alias("_pos"), F.trim("_label").alias("_label"))
+    ).select("sheetname", (F.col("_i") + 5).alias("_pos"), _trimmed(F.col("_label")).alias("_label"))
     numbered = labels.where(F.col("_label").rlike(_WHOLE)).select(
         "sheetname", "_pos", F.col("_label").try_cast("double").try_cast("int").alias("problemnumber")
     ).where(F.col("problemnumber").isNotNull())
@@ -112,6 +118,11 @@ def accepted_sheet_lines(sheet_lines: DataFrame) -> DataFrame:
     return parsed.where(F.size("_f") <= F.size("_header")).select("sheetname", "lineno", "_f")
 
 
+def sheet_exams(sheet_lines: DataFrame) -> DataFrame:
+    """(examid) of every exam with an accepted line, whether or not it has a score."""
+    return accepted_sheet_lines(sheet_lines).select(F.get("_f", F.lit(0)).alias("examid")).distinct()
+
+
 def score_sheet_long(sheet_lines: DataFrame) -> DataFrame:
     """Long score rows of score sheets, with each line's sheet total and rank.
 
@@ -130,7 +141,7 @@ def score_sheet_long(sheet_lines: DataFrame) -> DataFrame:
         F.get(F.col("_f"), 1).alias("studentid"),
         F.get(F.col("_f"), 3).alias("studentname"),
     )
-    cell_text = F.trim(F.get(F.col("_f"), F.col("_pos") - 1))
+    cell_text = _trimmed(F.get(F.col("_f"), F.col("_pos") - 1))
     cells = lines.join(columns, "sheetname").select(
         "sheetname", "lineno", "problemnumber",
         F.when(cell_text.rlike(_NUMBER), cell_text.try_cast("double")).alias("studentscore"),
@@ -156,7 +167,7 @@ def sheet_cell_rejects(sheet_lines: DataFrame, student: DataFrame, exam_question
     text = F.get(F.col("_f"), F.col("_pos") - 1)
     cells = accepted_sheet_lines(sheet_lines).join(columns, "sheetname").select(
         "sheetname", "lineno", "problemnumber", F.get("_f", F.lit(0)).alias("examid"), F.get("_f", F.lit(1)).alias("studentid"),
-        text.alias("celltext"), F.when(F.trim(text).rlike(_NUMBER), F.trim(text).try_cast("double")).alias("_score"),
+        text.alias("celltext"), F.when(_trimmed(text).rlike(_NUMBER), _trimmed(text).try_cast("double")).alias("_score"),
     ).where(~F.col("celltext").rlike(_BLANK))
     register = student.groupBy("studentid").agg(F.max(F.col("classesid").isNotNull()).alias("_placed"))
     paper = exam_question.groupBy("examid", F.col("questionno").alias("problemnumber")).agg(F.max("score").alias("_marks"), F.lit(True).alias("_asked"))

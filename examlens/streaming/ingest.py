@@ -16,7 +16,8 @@ result: no lost and no repeated rows.
   at any moment loses nothing. Blank cells stay in those folders, so that an
   older row arriving later cannot bring a cell back;
   :func:`current_cell_table` reads the newest row of every cell and shows the
-  non-blank ones.
+  non-blank ones. Within a folder cells lie in groups of exams, so that
+  :func:`cells_of` reads a few exams without opening the files of the others.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ from examlens.operators.cells import clean_score_cells, current_cells
 from examlens.sources import sheets, storage
 from examlens.sources.tables import SCHEMAS
 
-CELLS = "examid string, studentid string, problemnumber int, studentname string, studentscore double, loadedat timestamp"
+CELLS = "examid string, studentid string, problemnumber int, studentname string, studentscore double, loadedat timestamp, examgroup int"
+# Groups that exams are dealt to by their id.
+EXAM_GROUPS = 256
 
 
 # ----- score sheets ------------------------------------------------------------
@@ -77,28 +80,41 @@ def stored_cells(spark: SparkSession, table_dir: str, first: int = 0, below: flo
     fewer than ``below`` batches are read. Unfinished ones are passed over:
     what they would hold still lies in smaller folders.
     """
-    spans = [tuple(int(x) for x in name.split("-")[1:]) for name in storage.finished_tables(spark, table_dir)]
+    spans = [tuple(int(x) for x in name.partition("=")[2].split("-")) for name in storage.finished_tables(spark, table_dir)]
     paths, covered_from = [], float("inf")
     for start, end in sorted((s for s in spans if s[0] >= first and s[1] < until and s[1] - s[0] + 1 < below), key=lambda s: (-s[1], s[0])):
         if end < covered_from:
             paths.append(_cell_folder(table_dir, start, end))
             covered_from = start
-    return spark.read.schema(CELLS).parquet(*paths) if paths else spark.createDataFrame([], CELLS)
+    if not paths:
+        return spark.createDataFrame([], CELLS)
+    return spark.read.schema(CELLS).option("basePath", table_dir).parquet(*paths).drop("batches")
 
 
 def _cell_folder(table_dir: str, first: int, last: int) -> str:
-    return f"{table_dir}/cells-{first}-{last}"
+    return f"{table_dir}/batches={first}-{last}"
+
+
+def _write_cells(cells: DataFrame, path: str) -> None:
+    grouped = current_cells(cells).withColumn("examgroup", F.pmod(F.hash("examid"), F.lit(EXAM_GROUPS)))
+    # the whole folder is replaced, and marked as finished, which a dynamic overwrite doesn't do
+    grouped.hint("rebalance", "examgroup").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("examgroup").parquet(path)
+
+
+def cells_of(exams: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of stored ``cells`` that belong to ``exams``; files of exam groups without any of them aren't read."""
+    groups = exams.select(F.pmod(F.hash("examid"), F.lit(EXAM_GROUPS)).alias("g")).distinct().collect()
+    return cells.where(F.col("examgroup").isin([r["g"] for r in groups])).join(exams, "examid", "left_semi")
 
 
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, merge_every: int) -> None:
     """Write a batch's newest row per cell to its own folder, and merge folders where a level is full."""
-    current_cells(batch).write.mode("overwrite").parquet(_cell_folder(table_dir, batch_id, batch_id))
+    _write_cells(batch, _cell_folder(table_dir, batch_id, batch_id))
     size = merge_every
     while (batch_id + 1) % size == 0:
         first = batch_id + 1 - size
         # a batch done again after a stop must not read the folder that it replaces
-        merged = current_cells(stored_cells(spark, table_dir, first, below=size))
-        merged.write.mode("overwrite").parquet(_cell_folder(table_dir, first, batch_id))
+        _write_cells(stored_cells(spark, table_dir, first, below=size), _cell_folder(table_dir, first, batch_id))
         size *= merge_every
 
 

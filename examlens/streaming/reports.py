@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from examlens.operators.cells import CELL_KEY, current_cells
+from examlens.operators.cells import CELL_KEY, clean_score_cells, current_cells
 from examlens.plans import run as runs
 from examlens.plans.analysis import ExamAnalysis
 from examlens.session import materialized
@@ -46,10 +46,12 @@ def start_report_stream(tables: ExamTables, landing_dir: str, table_dir: str, re
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest.store_batch(spark, batch, batch_id, table_dir, merge_every)
         arrived = ingest.stored_cells(spark, table_dir, batch_id, until=batch_id + 1)
-        exams = materialized(changed_exams(ingest.stored_cells(spark, table_dir, until=batch_id), arrived), "changed-exams")
+        touched = materialized(arrived.select("examid").distinct(), "touched-exams")
+        before = ingest.cells_of(touched, ingest.stored_cells(spark, table_dir, until=batch_id))
+        exams = materialized(changed_exams(before, arrived), "changed-exams")
         if exams.isEmpty():
             return
-        cells = ingest.current_cell_table(spark, table_dir).join(exams, "examid", "left_semi")
+        cells = clean_score_cells(ingest.cells_of(exams, ingest.stored_cells(spark, table_dir)))
         runs.publish_reports(ExamAnalysis(tables, cells=materialized(cells, "changed-cells"), **params), reports_dir, exams)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)

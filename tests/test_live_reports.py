@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from examlens.plans import run as runs
 from examlens.plans.analysis import REPORT_TABLES, ExamAnalysis
 from examlens.sources.tables import with_tables
-from examlens.streaming import reports
+from examlens.streaming import ingest, reports
+from test_plans import plan_text
 
 
 def _two_exams(spark):
@@ -56,3 +57,13 @@ def test_reports_follow_the_scores(spark, tmp_path, monkeypatch):
     plans = spark.read.parquet(f"{whole}/report_study_plan")
     got = {r["studentid"]: r for r in reports.published_students(tables, out).collect()}
     assert set(got) == {"s1", "s2", "s3", "s4"} and sum(r["weakpoints"] for r in got.values()) == plans.count()
+
+
+def test_only_the_files_of_touched_exams_are_read(spark, tmp_path):
+    t, _ = _two_exams(spark)
+    ingest.store_batch(spark, t["problem_scores"].union(t["problem_scores"].withColumn("examid", F.lit("E2"))), 0, str(tmp_path), 16)
+    stored = ingest.stored_cells(spark, str(tmp_path))
+    some = ingest.cells_of(spark.createDataFrame([("E2",)], "examid string"), stored)
+    assert {r["examid"] for r in some.collect()} == {"E2"} and some.count() == stored.count() // 2
+    pruned = [line for line in plan_text(some).splitlines() if line.startswith("PartitionFilters")]
+    assert any("examgroup" in line for line in pruned)

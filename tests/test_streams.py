@@ -30,11 +30,11 @@ def test_cell_upsert_stream_matches_batch(spark, tmp_path):
     landing, table, progress = (str(tmp_path / x) for x in ("landing", "cells", "progress"))
     for _ in _land_late_rows_last(rows, landing):
         ingest.start_cell_upsert_stream(spark, landing, table, progress, merge_every=2).awaitTermination()
-    assert (tmp_path / "cells" / "cells-0-3" / "_SUCCESS").exists()  # four batches, merged twice over
+    assert (tmp_path / "cells" / "batches=0-3" / "_SUCCESS").exists()  # four batches, merged twice over
     assert _rows(ingest.current_cell_table(spark, table)) == _rows(clean_score_cells(rows))
 
 
-@pytest.mark.parametrize("unfinished", ["cells-3-3", "cells-2-3", "cells-0-3"])
+@pytest.mark.parametrize("unfinished", ["batches=3-3", "batches=2-3", "batches=0-3"])
 def test_cell_upsert_stream_survives_a_stop_during_a_write(spark, tmp_path, monkeypatch, unfinished):
     rows = golden.tables(spark)["problem_scores"]
     landing, table, progress = (str(tmp_path / x) for x in ("landing", "cells", "progress"))
