@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.llm import bpe, embedding_dedup, packing, repeats, secret_scan, simhash, substring_dedup, topk, toxicity, url_filter
+from examlens.llm import alignment, bpe, embedding_dedup, packing, repeats, secret_scan, simhash, substring_dedup, topk, toxicity, url_filter
 
 # Chance of being toxic from which a document is called toxic.
 TOXIC_FROM = 0.3
@@ -108,3 +108,12 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's pieces stand in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")), capacity=1024)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, scored by how many documents link the same pairs."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    postings, documents = alignment.align(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), model)
+    return alignment.scores(postings, documents).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("digest").alias("groups_sha256"))
