@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlens.llm import alignment, bpe, embedding_dedup, packing, repeats, secret_scan, simhash, substring_dedup, topk, toxicity, url_filter
+from examlens.llm import alignment, bpe, embedding_dedup, language_id, packing, repeats, secret_scan, simhash, substring_dedup, topk, toxicity, url_filter
 
 # Chance of being toxic from which a document is called toxic.
 TOXIC_FROM = 0.3
@@ -117,3 +117,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     postings, documents = alignment.align(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), model)
     return alignment.scores(postings, documents).select(
         F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("digest").alias("groups_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from two thirds of the documents; the others are held out."""
+    docs = table(spark, folder, "documents")
+    out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = language_id.fit(docs.where(~out))
+    return language_id.identify(docs.select("doc_id", "text"), model).select("doc_id", out.alias("held_out"), "lang_pred", "score")
