@@ -9,14 +9,16 @@ choice is deterministic whatever the row order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELL_KEY = ["examid", "studentid", "problemnumber"]
 
 
-def current_cells(problem_scores: DataFrame) -> DataFrame:
-    """Latest row of every cell, blank (NULL score) cells included.
+def current_cells(problem_scores: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Latest row of every cell, blank (NULL score) cells included, with the columns in ``carry`` besides.
 
     ``max`` of a struct led by ``loadedat`` picks the newest row per cell.
     Names lose leading and trailing U+0020 spaces only (an ideographic space
@@ -29,13 +31,14 @@ def current_cells(problem_scores: DataFrame) -> DataFrame:
     # paper length, so the key cannot be skewed.
     by_student = problem_scores.repartition("examid", "studentid")
     latest = by_student.groupBy(*CELL_KEY).agg(
-        F.max(F.struct("loadedat", "studentscore", "studentname")).alias("_cur")
+        F.max(F.struct("loadedat", "studentscore", "studentname", *carry)).alias("_cur")
     )
     return latest.select(
         *CELL_KEY,
         F.btrim(F.col("_cur.studentname"), F.lit(" ")).alias("studentname"),
         F.col("_cur.studentscore").alias("studentscore"),
         F.col("_cur.loadedat").alias("loadedat"),
+        *(F.col(f"_cur.{c}").alias(c) for c in carry),
     )
 
 

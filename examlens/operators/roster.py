@@ -7,6 +7,8 @@ by examid alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,23 +66,24 @@ def exam_papers(exam_question: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
-def problem_rates(cells: DataFrame, roster: DataFrame, papers: DataFrame) -> DataFrame:
+def problem_rates(cells: DataFrame, roster: DataFrame, papers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each roster student's score and rate on each question of the paper.
 
     Cells of non-roster students and numbers not on the paper give no row.
     Carries the roster's classesid, studentname and totalscore so that later
     steps never join back to the roster. ``problemrate`` is NULL when the
-    question is worth 0 marks; rates above 1 are kept.
+    question is worth 0 marks; rates above 1 are kept. Columns in ``carry``
+    come along from the cells.
     """
     people = roster.select("examid", "studentid", "classesid", "studentname", "totalscore")
     return (
-        cells.select("examid", "studentid", "problemnumber", "studentscore")
+        cells.select("examid", "studentid", "problemnumber", "studentscore", *carry)
         .join(people, ["examid", "studentid"])
         .join(papers, ["examid", "problemnumber"])
         .select(
             "examid", "classesid", "studentid", "studentname", "totalscore",
             "problemnumber", "problemid", "problemscore", "studentscore",
-            ratio(F.col("studentscore"), F.col("problemscore")).alias("problemrate"),
+            ratio(F.col("studentscore"), F.col("problemscore")).alias("problemrate"), *carry,
         )
     )
 

@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 from examlens.operators import attribution as at
 from examlens.operators import cells as ce
 from examlens.operators import cohorts as co
+from examlens.operators import comparison as cm
 from examlens.operators import difficulty as di
 from examlens.operators import forecast as fc
+from examlens.operators import growth as gr
 from examlens.operators import quality as qu
 from examlens.operators import recommend as rc
 from examlens.operators import reports as rp
 from examlens.operators import progress as pg
 from examlens.operators import roster as ro
+from examlens.operators import severity as sv
 from examlens.session import materialized
 from examlens.sources.tables import ExamTables
 
@@ -527,6 +530,32 @@ class ExamAnalysis:
             self.study_plan, self.type_priorities,
         )
 
+    # ----- over exams and students ------------------------------------------------------
+    @cached
+    def marker_severity(self) -> DataFrame:
+        marked = materialized(ce.current_cells(self.t.problem_scores, ("markerid",)).where("studentscore is not null"), "marked-cells")
+        return sv.marker_severity(ro.problem_rates(marked, ro.class_roster(marked, self.t.student), self.papers_all, ("markerid",)))
+
+    @cached
+    def point_subtree_mastery(self) -> DataFrame:
+        return gr.subtree_mastery(self.student_point_mastery, self.point_values_all, self.exam_info, self.t.syllabus_points)
+
+    @cached
+    def knowledge_tracing(self) -> DataFrame:
+        return gr.knowledge_tracing(self.student_point_mastery, self.t.exam)
+
+    @cached
+    def study_plan_within_hours(self) -> DataFrame:
+        return gr.plan_within_hours(self.study_plan)
+
+    @cached
+    def exam_equating(self) -> DataFrame:
+        return cm.exam_equating(self.roster, self.t.exam)
+
+    @cached
+    def point_prerequisites(self) -> DataFrame:
+        return cm.point_prerequisites(self.student_point_mastery, self.weak_points, self.t.exam)
+
     # ----- papers ---------------------------------------------------------------------------
     @cached
     def exam_setup_issues(self) -> DataFrame:

@@ -519,3 +519,67 @@ SELECT o.examid, o.classesid, o.studentid, o.totalscore AS oldtotalscore, o.clas
     n.totalscore AS newtotalscore, n.classrank AS newclassrank
 FROM published_roster o LEFT JOIN class_roster n ON n.examid = o.examid AND n.studentid = o.studentid
 WHERE round(o.totalscore, 9) IS DISTINCT FROM round(n.totalscore, 9) OR o.classrank IS DISTINCT FROM n.classrank
+
+-- name: point_subtree_mastery
+WITH RECURSIVE reach AS (
+    SELECT DISTINCT syllabusid, pointid, pointid AS above FROM syllabus_points
+    UNION
+    SELECT r.syllabusid, r.pointid, s.parentid FROM reach r
+    JOIN syllabus_points s ON s.syllabusid = r.syllabusid AND s.pointid = r.above
+    WHERE EXISTS (SELECT 1 FROM syllabus_points t WHERE t.syllabusid = s.syllabusid AND t.pointid = s.parentid)
+), placed AS (
+    SELECT x.examid, r.* FROM exam_context x JOIN reach r ON r.syllabusid = x.syllabusid
+), worth AS (
+    SELECT v.examid, p.above, sum(v.pointscore) AS pointscore
+    FROM point_values v JOIN placed p ON p.examid = v.examid AND p.pointid = v.pointid GROUP BY v.examid, p.above
+)
+SELECT m.examid, m.classesid, m.studentid, p.above AS pointid,
+    (SELECT max(s.pointname) FROM syllabus_points s WHERE s.syllabusid = p.syllabusid AND s.pointid = p.above) AS pointname,
+    sum(m.studentpointscore) AS studentpointscore, w.pointscore, sum(m.studentpointscore) / NULLIF(w.pointscore, 0) AS pointrate
+FROM student_point_mastery m JOIN placed p ON p.examid = m.examid AND p.pointid = m.pointid
+JOIN worth w ON w.examid = m.examid AND w.above = p.above
+GROUP BY m.examid, m.classesid, m.studentid, p.syllabusid, p.above, w.pointscore
+
+-- name: knowledge_tracing
+WITH RECURSIVE seen AS (
+    SELECT m.studentid, e.syllabusid, m.pointid, m.examid, CAST(m.pointrate AS DECIMAL(38,9)) > 0.7 AS shown,
+        row_number() OVER (PARTITION BY m.studentid, e.syllabusid, m.pointid ORDER BY e.examdate, m.examid) AS nth
+    FROM student_point_mastery m JOIN exam e ON e.id = m.examid WHERE m.pointrate IS NOT NULL
+), traced AS (
+    SELECT studentid, syllabusid, pointid, examid, nth, CASE WHEN shown THEN 0.45 / 0.55 ELSE 0.05 / 0.45 END::DOUBLE AS p FROM seen WHERE nth = 1
+    UNION ALL
+    SELECT s.studentid, s.syllabusid, s.pointid, s.examid, s.nth,
+        CASE WHEN s.shown THEN 0.9 * (t.p + 0.1 * (1 - t.p)) / (0.9 * (t.p + 0.1 * (1 - t.p)) + 0.2 * (1 - t.p - 0.1 * (1 - t.p)))
+        ELSE 0.1 * (t.p + 0.1 * (1 - t.p)) / (0.1 * (t.p + 0.1 * (1 - t.p)) + 0.8 * (1 - t.p - 0.1 * (1 - t.p))) END
+    FROM traced t JOIN seen s ON s.studentid = t.studentid AND s.syllabusid = t.syllabusid AND s.pointid = t.pointid AND s.nth = t.nth + 1
+)
+SELECT studentid, syllabusid, pointid, max(nth) AS exams, arg_max(examid, nth) AS lastexamid, arg_max(p, nth) AS known
+FROM traced GROUP BY studentid, syllabusid, pointid
+
+-- name: exam_equating
+WITH both_sat AS (
+    SELECT a.examid, b.examid AS otherexamid, round(a.totalscore, 9) AS x, round(b.totalscore, 9) AS y,
+        count(*) OVER (PARTITION BY a.examid, b.examid) AS students
+    FROM class_roster a JOIN exam e ON e.id = a.examid
+    JOIN class_roster b ON b.studentid = a.studentid AND b.examid <> a.examid JOIN exam f ON f.id = b.examid AND f.syllabusid = e.syllabusid
+), sorted AS (
+    SELECT examid, otherexamid, list(y ORDER BY y) AS ys FROM both_sat WHERE students >= 30 GROUP BY examid, otherexamid
+), places AS (
+    SELECT examid, otherexamid, x, students, max(place) AS place FROM (
+        SELECT *, count(*) OVER (PARTITION BY examid, otherexamid ORDER BY x) AS place FROM both_sat WHERE students >= 30
+    ) GROUP BY examid, otherexamid, x, students
+)
+SELECT p.examid, p.otherexamid, p.x AS totalscore, p.students, s.ys[p.place] AS equivalent
+FROM places p JOIN sorted s ON s.examid = p.examid AND s.otherexamid = p.otherexamid
+
+-- name: point_prerequisites
+WITH known AS (
+    SELECT e.syllabusid, m.studentid, m.pointid, max(CASE WHEN w.pointid IS NULL THEN 0 ELSE 1 END) AS weak
+    FROM student_point_mastery m JOIN exam e ON e.id = m.examid
+    LEFT JOIN weak_points w ON w.examid = m.examid AND w.studentid = m.studentid AND w.pointid = m.pointid
+    GROUP BY e.syllabusid, m.studentid, m.pointid
+)
+SELECT a.syllabusid, a.pointid, b.pointid AS otherpointid, count(*) AS students, CAST(sum(a.weak) AS BIGINT) AS weakstudents,
+    CAST(sum(a.weak * b.weak) AS BIGINT) AS bothweak, sum(a.weak * b.weak) / sum(a.weak) AS share, avg(b.weak) AS usualshare
+FROM known a JOIN known b ON b.syllabusid = a.syllabusid AND b.studentid = a.studentid AND b.pointid <> a.pointid
+GROUP BY a.syllabusid, a.pointid, b.pointid HAVING sum(a.weak) > 0

@@ -287,3 +287,33 @@ def sheet_cell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ExamTables(spark, tables_dir)
     out = output_dir(spark, "sheet_cell_rejects", tables_dir)
     return runs.quarantine_sheet_cells(t, out)
+
+
+def marker_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strict each marker is, allowing for the students and questions they marked."""
+    return analysis(spark, tables_dir).marker_severity
+
+
+def point_subtree_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's mastery at every level of the syllabus tree."""
+    return analysis(spark, tables_dir).point_subtree_mastery
+
+
+def study_plan_within_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each student should study in four hours to gain the most marks."""
+    return shared(spark, tables_dir).study_plan_within_hours
+
+
+def knowledge_tracing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each student knows each point by now."""
+    return analysis(spark, tables_dir).knowledge_tracing
+
+
+def exam_equating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of one exam translated into those of another on the same syllabus."""
+    return analysis(spark, tables_dir).exam_equating
+
+
+def point_prerequisites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Knowledge points that students tend to be weak in together."""
+    return shared(spark, tables_dir).point_prerequisites
