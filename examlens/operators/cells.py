@@ -56,6 +56,13 @@ def clean_score_cells(problem_scores: DataFrame) -> DataFrame:
     return scored_cells(current_cells(problem_scores))
 
 
+def merged_cells(loaded: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Cells of both sources; one that both have is taken from ``loaded``."""
+    told = loaded.withColumn("first", F.lit(True)).unionByName(sheet.withColumn("first", F.lit(False)))
+    best = told.groupBy(*CELL_KEY).agg(F.max(F.struct("first", "studentname", "studentscore", "loadedat")).alias("_c"))
+    return best.select(*CELL_KEY, "_c.studentname", "_c.studentscore", "_c.loadedat")
+
+
 def score_cell_rejects(cells: DataFrame, student: DataFrame, exam_question: DataFrame) -> DataFrame:
     """Current cells failing a check, with the first failing reason.
 

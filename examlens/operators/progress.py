@@ -72,3 +72,11 @@ def student_report_card(roster: DataFrame, targets: DataFrame, forecast: DataFra
         "examid", "classesid", "studentid", "studentname", "totalscore", "classrank", "targetscore", "gaokao_score",
         "gaokao_promote_score", F.coalesce("studypoints", none).alias("studypoints"),
         F.coalesce("studyhours", F.lit(0.0)).alias("studyhours"), F.coalesce("studytypes", none).alias("studytypes"))
+
+
+def year_record(topics: DataFrame, exam: DataFrame) -> DataFrame:
+    """Each student's marks on every topic of a syllabus, over all exams that tested it."""
+    syllabi = exam.select(F.col("id").alias("examid"), "syllabusid")
+    summed = topics.join(syllabi, "examid").groupBy("studentid", "classesid", "syllabusid", "pointid", "pointname").agg(
+        F.count("*").alias("exams"), F.sum("studentpointscore").alias("studentpointscore"), F.sum("pointscore").alias("pointscore"))
+    return summed.withColumn("pointrate", ratio(F.col("studentpointscore"), F.col("pointscore")))

@@ -23,9 +23,11 @@ from examlens.operators import attribution as at
 from examlens.operators import cells as ce
 from examlens.operators import cohorts as co
 from examlens.operators import comparison as cm
+from examlens.operators import copying as cp
 from examlens.operators import difficulty as di
 from examlens.operators import forecast as fc
 from examlens.operators import growth as gr
+from examlens.operators import itemresponse as ir
 from examlens.operators import quality as qu
 from examlens.operators import recommend as rc
 from examlens.operators import reports as rp
@@ -33,6 +35,7 @@ from examlens.operators import progress as pg
 from examlens.operators import roster as ro
 from examlens.operators import severity as sv
 from examlens.session import materialized
+from examlens.sources import sheets
 from examlens.sources.tables import ExamTables
 
 cached = functools.cached_property
@@ -556,6 +559,29 @@ class ExamAnalysis:
     def point_prerequisites(self) -> DataFrame:
         return cm.point_prerequisites(self.student_point_mastery, self.weak_points, self.t.exam)
 
+    @cached
+    def answer_copying(self) -> DataFrame:
+        return cp.answer_copying(self.problem_rates)
+
+    @cached
+    def question_item_response(self) -> DataFrame:
+        rates = self.problem_rates.where("problemrate is not null").join(self.exam_info, "examid")
+        cut = F.least(F.greatest("problemrate", F.lit(0.0)), F.lit(1.0))
+        rated = ir.item_response(rates.select("syllabusid", "studentid", "problemid", cut.alias("rate")))
+        return rated.join(self.papers_all.select("examid", "problemid"), "problemid").select(
+            "syllabusid", "examid", "problemid", "answers", "averagerate", "sharpness")
+
+    @cached
+    def practice_papers(self) -> DataFrame:
+        """Questions for each student to practise, none from an exam or quiz they have sat."""
+        sheet = sheets.score_sheet_long(self.t.sheet_lines).select("examid", "studentid")
+        sat = self.clean_score_cells.select("examid", "studentid").union(sheet).distinct()
+        return rc.practice_papers(self.study_plan, sat, self.point_weights_all, self.t.exam)
+
+    @cached
+    def student_year_record(self) -> DataFrame:
+        return pg.year_record(self.student_top_point_mastery, self.t.exam)
+
     # ----- papers ---------------------------------------------------------------------------
     @cached
     def exam_setup_issues(self) -> DataFrame:

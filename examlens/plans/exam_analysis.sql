@@ -583,3 +583,20 @@ SELECT a.syllabusid, a.pointid, b.pointid AS otherpointid, count(*) AS students,
     CAST(sum(a.weak * b.weak) AS BIGINT) AS bothweak, sum(a.weak * b.weak) / sum(a.weak) AS share, avg(b.weak) AS usualshare
 FROM known a JOIN known b ON b.syllabusid = a.syllabusid AND b.studentid = a.studentid AND b.pointid <> a.pointid
 GROUP BY a.syllabusid, a.pointid, b.pointid HAVING sum(a.weak) > 0
+
+-- name: answer_copying
+WITH lost AS (
+    SELECT DISTINCT examid, studentid, problemnumber, studentscore FROM problem_rates WHERE studentscore < problemscore
+), sizes AS (
+    SELECT examid, studentid, count(*) AS n FROM lost GROUP BY examid, studentid
+), both_lost AS (
+    SELECT a.examid, a.studentid, b.studentid AS otherstudentid, count(*) AS shared
+    FROM lost a JOIN lost b ON b.examid = a.examid AND b.problemnumber = a.problemnumber AND b.studentscore = a.studentscore AND a.studentid < b.studentid
+    GROUP BY a.examid, a.studentid, b.studentid
+)
+SELECT p.examid, p.studentid, p.otherstudentid, p.shared, p.shared / (x.n + y.n - p.shared) AS similarity, r.classesid = s.classesid AS sameclass
+FROM both_lost p JOIN sizes x ON x.examid = p.examid AND x.studentid = p.studentid
+JOIN sizes y ON y.examid = p.examid AND y.studentid = p.otherstudentid
+JOIN class_roster r ON r.examid = p.examid AND r.studentid = p.studentid
+JOIN class_roster s ON s.examid = p.examid AND s.studentid = p.otherstudentid
+WHERE p.shared >= 5 AND p.shared * 2 >= x.n + y.n - p.shared

@@ -317,3 +317,23 @@ def exam_equating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_prerequisites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Knowledge points that students tend to be weak in together."""
     return shared(spark, tables_dir).point_prerequisites
+
+
+def answer_copying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of students who lost the same marks on the same questions too often for chance."""
+    return analysis(spark, tables_dir).answer_copying
+
+
+def question_item_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hard and how sharp each question is, whoever sat it."""
+    return analysis(spark, tables_dir).question_item_response
+
+
+def practice_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A practice paper for each student after an exam, stored by exam."""
+    return runs.store_result(shared(spark, tables_dir), "practice_papers", output_dir(spark, "practice_papers", tables_dir))
+
+
+def student_year_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's record per topic over all exams and quizzes, from loaded marks and score sheets."""
+    return runs.student_year_record(ExamTables(spark, tables_dir), output_dir(spark, "student_year_record", tables_dir))
