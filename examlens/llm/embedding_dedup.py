@@ -26,6 +26,8 @@ MAX_CELLS = 2048
 BLOCK = 4096
 # More than products of unit vectors, and distances derived from them, are off by.
 ROUNDING = 1e-7
+# Spreads ids over blocks, evenly spaced ones too.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def usable_vector(values: list | None) -> np.ndarray | None:
@@ -80,7 +82,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, id_col: str = "v
     that one representative. Vectors that are null, empty, zero or hold null or
     non-finite parts link with nothing, nor do those with a null id. Vectors of unequal length compare as if
     the shorter one went on with zeros. Equal vectors are compared once, with a
-    weight. Repeated ids count as vectors of their own; other columns are left out.
+    weight. Different vectors with one id count as one that links with whatever
+    any of them links with; their links are added up. Other columns are left out.
     """
     units = materialized(unit_vectors(vectors, id_col, vector_col), "unit-vectors")
     distinct = materialized(
@@ -141,7 +144,7 @@ def compare_cells(distinct: DataFrame, centroids: np.ndarray, blocks: np.ndarray
                 sent = (own - near <= reach * between[home] + ROUNDING) & (np.arange(len(centres)) > home[:, None])
                 row, cell = np.nonzero(sent)
                 ids = rows.column(0).to_numpy()
-                block = (ids % 1000003) % parts[home]
+                block = ((ids.astype(np.uint64) * MIX) >> np.uint64(40)).astype(np.int64) % parts[home]
                 out = [(np.arange(len(ids)), home, block, np.zeros(len(ids), int))]
                 for r in range(int(parts.max())):
                     guest, earlier = parts[cell] > r, block > r

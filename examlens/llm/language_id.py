@@ -155,9 +155,13 @@ def fit(docs: DataFrame, per_language: int = 500, per_document: int = 8, steps:
     Every language is learnt however rare it is. Rows with a null id or text
     are ignored. Without any row to learn from there is no network.
     """
-    rank = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
+    rank = Window.partitionBy(lang_col).orderBy("hash", id_col)
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = usable.select(id_col, lang_col).withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language)
+    # About twice as many ids as wanted pass by their hash alone, so that ranking never sees all of a frequent language.
+    share = F.least(F.lit(1.0), 2.0 * per_language / F.col("n"))
+    ids = usable.select(id_col, lang_col, F.pmod(F.xxhash64(id_col), F.lit(1 << 40)).alias("hash"))
+    few = ids.join(F.broadcast(usable.groupBy(lang_col).agg(F.count("*").alias("n"))), lang_col).where(F.col("hash") <= share * (1 << 40))  # one row per language
+    chosen = few.select(id_col, lang_col, "hash").distinct().withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= per_language)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

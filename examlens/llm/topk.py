@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from examlens.session import materialized
+from examlens.session import materialized, run_dir
 
 # Queries that are sent to all tasks at once, histogram bins per pass, and candidates scored at a time.
 QUERIES_AT_ONCE = 2048
@@ -61,26 +61,25 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, scale: int = 256,
         scaled_vectors(queries, scale, id_col, vector_col).groupBy("id").agg(F.max(F.struct("norm", "whole")).alias("x"))
         .select("id", "x.*"), "scaled-queries")
     size, norm = data.agg(F.max("size"), F.max("norm")).first()
-    results, after = [], None
+    found, after = run_dir(spark, "top-scores"), None
+    schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("rank", T.IntegerType()), T.StructField(id_col, T.LongType()), T.StructField("score", T.LongType())])
+    spark.createDataFrame([], schema).write.parquet(found)
     while size is not None:
         rest = asked if after is None else asked.where(F.col("id") > after)
         block = rest.orderBy("id").limit(QUERIES_AT_ONCE).collect()
         if not block:
             break
         after = block[-1]["id"]
-        results.append(materialized(_search(data, block, size, norm, k, id_col), "top-scores"))
-    schema = f"query_id long, rank int, {id_col} long, score long"
-    out = spark.createDataFrame([], schema)
-    for part in results:
-        out = out.union(part)
-    return out
+        _search(data, block, size, norm, k, id_col).write.mode("append").parquet(found)
+    return spark.read.schema(schema).parquet(found)
 
 
 def _search(data: DataFrame, block: list, size: int, norm: float, k: int, id_col: str) -> DataFrame:
     spark = data.sparkSession
     size = max(size, *(len(r["whole"]) // 8 for r in block), 1)
-    bound = np.floor(np.array([r["norm"] for r in block]) * norm) + 2
-    exact = float if bound.max() < EXACT else np.longdouble
+    bound = np.floor(np.array([r["norm"] for r in block]) * norm * (1 + 1e-12)) + 2
+    exact = float if bound.max() < EXACT else np.longdouble  # the latter hold whole numbers up to 2^64, and so any score
+    bound = bound.astype(exact)
     ids = np.array([r["id"] for r in block])
     fill = lambda raw: np.pad(np.frombuffer(raw), (0, size - len(raw) // 8))
     asked = np.stack([fill(r["whole"]) for r in block])
@@ -97,7 +96,7 @@ def _search(data: DataFrame, block: list, size: int, norm: float, k: int, id_col
                 yield found, rows.column(0).to_numpy()
 
     while (high - low).max() > 1:
-        state = spark.sparkContext.broadcast((ids, asked, low, np.maximum(1, np.ceil((high - low) / BINS)), high, above))
+        state = spark.sparkContext.broadcast((ids, asked, low, np.floor((high - low) / BINS) + 1, high, above))
 
         def histogram(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
             _, _, lows, width, highs, over = state.value

@@ -78,12 +78,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     are ignored. Repeated pages are kept; other columns are left out.
     """
     context = pages.sparkSession.sparkContext
-    shards, waiting, size, lengths = [], [], 0, set()
+    shards, waiting, size, lengths, host_lengths = [], [], 0, set(), set()
     listed = rules.dropna().groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     for host, path, verdict in listed.toLocalIterator():  # never more than one partition and one shard at a time
         key = rule_key(host, path)
         waiting.append((xxhash.xxh64_intdigest(key), key + verdict.encode() + b"\0"))
         lengths.add(len(path))
+        host_lengths.add(len(host))
         size += len(waiting[-1][1]) + 16
         if size >= SHARD_BYTES:
             shards.append(context.broadcast(DigestShard.pack(waiting)))
@@ -98,10 +99,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
             urls = [split_url(u) for u in batch.column(1).to_pylist()]
             keys, asks = [], []
             for row, (host, path) in enumerate(urls):
-                labels = host.split(".")
                 ends = [n for n in lengths if n <= len(path)]
-                for i in range(len(labels)):
-                    under = ".".join(labels[i:])
+                # only hosts as long as some rule's are looked up, however many dots there are
+                for size in host_lengths:
+                    under = host[len(host) - size :]
+                    if size > len(host) or (size < len(host) and host[-size - 1] != "."):
+                        continue
                     for n in ends:
                         keys.append(rule_key(under, path[:n]))
                         asks.append((row, len(under) + n, len(under)))

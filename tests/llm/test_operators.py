@@ -165,10 +165,10 @@ def test_toxicity_held_out(spark):
 def test_url_rules(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "SHARD_BYTES", 40)  # several shards
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), (None, "/", "block")]
-    urls = ["http://WWW.Example.com/en/1?q", "https://a.example.com/en/", "http://example.com/EN/", "http://example.com?x/en/", "x.net/es/", "ftp://é.net/es/#a", None, "", "://", "http://notexample.com/en/a", "http://a.org/en/"]
+    urls = ["http://WWW.Example.com/en/1?q", "https://a.example.com/en/", "http://example.com/EN/", "http://example.com?x/en/", "x.net/es/", "ftp://é.net/es/#a", None, "", "://", "http://notexample.com/en/a", "http://a.org/en/", "http://" + "a." * 100_000 + "net/es/"]
     want = [("www.example.com", "/en/1", "www.example.com/en/", "allow"), ("a.example.com", "/en/", "example.com/en/", "block"), ("example.com", "/EN/", "com/", "allow"),
             ("example.com", "", None, "keep"), ("", "", None, "keep"), ("é.net", "/es/", "net/es/", "block"), ("", "", None, "keep"), ("", "", None, "keep"), ("", "", None, "keep"),
-            ("notexample.com", "/en/a", "com/", "allow"), ("a.org", "/en/", None, "keep")]
+            ("notexample.com", "/en/a", "com/", "allow"), ("a.org", "/en/", None, "keep"), ("a." * 100_000 + "net", "/es/", "net/es/", "block")]
     pages = spark.createDataFrame([(i, u, "h") for i, u in enumerate(urls)], "page_id long, url string, host string")
     listed = spark.createDataFrame(rules, "host string, path string, verdict string")
     got = {r[0]: tuple(r)[1:] for r in url_filter.judge_urls(pages, listed, default="keep").collect()}
@@ -196,6 +196,19 @@ def test_top_scores(spark, monkeypatch):
     assert topk.top_k(few.where("vec_id = 1"), few.where("vec_id = 1")).count() == 0
 
 
+def test_top_scores_beyond_what_doubles_hold(spark):
+    rng = np.random.default_rng(6)
+    rows = {i: [float(x) for x in rng.integers(-5_000_000, 5_000_000, 4)] for i in range(60)}
+    frame = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in topk.top_k(frame.where("vec_id % 10 = 0"), frame).orderBy("query_id", "rank").collect()]
+    whole = {i: [int(x) * 256 for x in v] for i, v in rows.items()}
+    want = []
+    for q in range(0, 60, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], x, strict=True)), i) for i, x in whole.items() if i != q)[:5]
+        want += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
+    assert got == want and max(abs(r[3]) for r in got) > 2**60
+
+
 def test_secrets(spark):
     """The credentials here are made up for the test."""
     key, shared, hexa = "AKIA" + "Q7" * 10, "token: EXAMPLEVALUE", "0123456789abcdef" * 2
