@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage reads what the one before it wrote. All but the last return the
-columns of the documents table.
+columns of the documents table, whatever other columns it has. Documents with a
+null or empty text stay through all of them and end as a sequence's end mark;
+rows that occur twice stay or go together, and so do rows with a null id, except
+that the stages which compare documents leave those rows as they are.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +19,23 @@ from examlens.llm import packing, queries, secret_scan, simhash, substring_dedup
 from examlens.session import materialized
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# Columns that stages work with; any other only comes along.
+USED = {"doc_id", "text", "lang", "source", "n_chars"}
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Give columns that only come along other names for the stage, so that none clashes with one it makes."""
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        apart = [c if c in USED else f"other_column_{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*apart), sf_dir).toDF(*docs.columns)
+
+    return run
+
+
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
     labels = queries.table(spark, sf_dir, "labels").where(~queries.held_out())
@@ -20,6 +43,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return scored.where(F.col("score") < queries.TOXIC_FROM).select(docs.columns)
 
 
+@keeps_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, shingle=3, max_distance=2)
@@ -27,12 +51,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
+@keeps_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that an earlier document already has."""
     clean = substring_dedup.drop_repeated_lines(docs)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+@keeps_columns
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace live-looking credentials by a mark."""
     clean = secret_scan.redact(docs, queries.secrets_in(docs))
