@@ -10,6 +10,7 @@ streams live in :mod:`examlens.plans.run` and :mod:`examlens.streaming`.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,180 +41,102 @@ def shared(spark: SparkSession, tables_dir: str) -> ExamAnalysis:
     return analysis(spark, tables_dir, materialize=True)
 
 
+def _result(name: str, description: str, materialize: bool = False) -> Callable[[SparkSession, str], DataFrame]:
+    """The job for one result of the analysis.
+
+    With ``materialize``, roster, rates and mastery are first written as tables
+    (:func:`shared`), as the result reads them in several branches.
+    """
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return getattr(analysis(spark, tables_dir, materialize=materialize), name)
+
+    job.__name__, job.__doc__ = name, description
+    return job
+
+
+class_roster = _result("class_roster", "Per exam, each student with total and class rank.")
+exam_context = _result("exam_context", "Paper total and syllabus of every scored exam.")
+class_context = _result("class_context", "Schools and classes that sat each exam.")
+target_scores = _result("target_scores", "Each student's next target.")
+exam_papers = _result("exam_papers", "The questions on each scored exam's paper.")
+problem_rates = _result("problem_rates", "Each student's score and rate on each question.")
+point_weights = _result("point_weights", "Share of a question's marks for each of its knowledge points.")
+point_catalog = _result("point_catalog", "Knowledge points tested on each exam.")
+point_values = _result("point_values", "Marks that each tested point is worth.")
+top_point_values = _result("top_point_values", "Marks that each topic is worth.")
+top_point_values_legacy = _result("top_point_values_legacy", "As before, with the original scripts' repeated rows.")
+type_weights = _result("type_weights", "Share of a question's marks for each of its types.")
+type_catalog_tested = _result("type_catalog_tested", "Question types tested on each exam.")
+type_values = _result("type_values", "Marks that each tested type is worth.")
+student_point_mastery = _result("student_point_mastery", "Each student's marks and rate on each tested point.")
+student_type_mastery = _result("student_type_mastery", "Each student's marks and rate on each question type.")
+class_top_point_rates = _result("class_top_point_rates", "Each class's mean rate on each topic.")
+class_top_point_rates_legacy = _result("class_top_point_rates_legacy", "As before, with the original scripts' repeated rows.")
+student_top_point_mastery = _result("student_top_point_mastery", "Each student's marks and rate on each topic.")
+student_top_point_mastery_legacy = _result("student_top_point_mastery_legacy", "As before, with the original scripts' repeated rows.")
+band_membership = _result("band_membership", "The score bands that hold each student's total.")
+cohort_point_baseline = _result("cohort_point_baseline", "Mean rate on each point, per class and score band.")
+cohort_point_baseline_legacy = _result("cohort_point_baseline_legacy", "As before, with the original scripts' repeated rows.")
+cohort_type_baseline = _result("cohort_type_baseline", "Mean rate on each type, per class and score band.")
+cohort_type_baseline_legacy = _result("cohort_type_baseline_legacy", "As before, with the original scripts' repeated rows.")
+weak_points = _result("weak_points", "Points in which a student trails classmates with the same total.", materialize=True)
+weak_points_floor_total = _result("weak_points_floor_total", "The same, with half-mark totals rounded down.", materialize=True)
+weak_types = _result("weak_types", "Question types in which a student trails such classmates.", materialize=True)
+weak_types_legacy = _result("weak_types_legacy", "As before, with the original scripts' repeated rows.", materialize=True)
+study_plan = _result("study_plan", "Weak points with hours of study, marks at stake and priority.", materialize=True)
+type_priorities = _result("type_priorities", "Question types ranked by marks at stake.", materialize=True)
+problem_difficulty = _result("problem_difficulty", "Each question's mean rate per class, and whether it was easy.")
+difficulty_profile = _result("difficulty_profile", "Each student's marks on easy and on hard questions.", materialize=True)
+syllabus_blueprint = _result("syllabus_blueprint", "Weights of the entrance exam's topics.")
+forecast_score = _result("forecast_score", "Forecast entrance-exam score.", materialize=True)
+forecast_score_legacy = _result("forecast_score_legacy", "As before, with the original scripts' repeated rows.", materialize=True)
+forecast_ceiling = _result("forecast_ceiling", "The forecast if a topic's gaps were closed.", materialize=True)
+forecast_ceiling_legacy = _result("forecast_ceiling_legacy", "As before, with the original scripts' repeated rows.", materialize=True)
+forecast_ceiling_per_student = _result("forecast_ceiling_per_student", "The forecast if all gaps were closed.", materialize=True)
+exam_total_quantiles = _result("exam_total_quantiles", "Quartiles and deciles of totals.")
+report_study_plan = _result("report_study_plan", "Report: study plan.", materialize=True)
+report_type_recommendations = _result("report_type_recommendations", "Report: type recommendations.", materialize=True)
+report_student_summary = _result("report_student_summary", "Report: student summary.")
+report_tested_topics = _result("report_tested_topics", "Report: tested topics.")
+report_class_spread = _result("report_class_spread", "Report: class spread.")
+report_exam_question_rates = _result("report_exam_question_rates", "Report: exam question rates.")
+report_class_question_rates = _result("report_class_question_rates", "Report: class question rates.")
+report_exam_topic_rates = _result("report_exam_topic_rates", "Report: exam topic rates.")
+report_student_question_rates = _result("report_student_question_rates", "Report: student question rates.")
+report_student_point_rates = _result("report_student_point_rates", "Report: student point rates.")
+report_student_type_rates = _result("report_student_type_rates", "Report: student type rates.")
+report_knowledge_map = _result("report_knowledge_map", "Report: knowledge map.", materialize=True)
+report_knowledge_map_parents = _result("report_knowledge_map_parents", "Report: knowledge map parents.", materialize=True)
+report_school_scores = _result("report_school_scores", "Report: school scores.")
+student_performance_labels = _result("student_performance_labels", "Label each student from their marks on easy and on hard questions.", materialize=True)
+exam_trend = _result("exam_trend", "Each student's change of total rate and class rank between exams on one syllabus.")
+class_point_heatmap = _result("class_point_heatmap", "Per class and tested knowledge point, the share of students who are weak in it.", materialize=True)
+exam_setup_issues = _result("exam_setup_issues", "Faults in papers, links and syllabus names that would lose or invent marks.")
+question_discrimination = _result("question_discrimination", "How well each question separates strong from weak students.", materialize=True)
+student_report_card = _result("student_report_card", "One report card per student and exam.", materialize=True)
+marker_severity = _result("marker_severity", "How strict each marker is, allowing for the students and questions they marked.")
+point_subtree_mastery = _result("point_subtree_mastery", "Each student's mastery at every level of the syllabus tree.")
+study_plan_within_hours = _result("study_plan_within_hours", "What each student should study in four hours to gain the most marks.", materialize=True)
+knowledge_tracing = _result("knowledge_tracing", "The chance that each student knows each point by now.")
+exam_equating = _result("exam_equating", "Totals of one exam translated into those of another on the same syllabus.")
+point_prerequisites = _result("point_prerequisites", "Knowledge points that students tend to be weak in together.", materialize=True)
+answer_copying = _result("answer_copying", "Pairs of students who lost the same marks on the same questions too often for chance.")
+question_item_response = _result("question_item_response", "How hard and how sharp each question is, whoever sat it.")
+
+
 def clean_score_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current score cells, stored as a table of their own."""
     out = output_dir(spark, "score_cells", tables_dir)
     return runs.store_result(analysis(spark, tables_dir), "clean_score_cells", out)
 
+
 def score_cell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cells that fail a check, stored in a quarantine table."""
     out = output_dir(spark, "score_cells", tables_dir)
     return runs.store_result(analysis(spark, tables_dir), "score_cell_rejects", out)
 
-def class_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).class_roster
-
-def exam_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).exam_context
-
-def class_context(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).class_context
-
-def target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).target_scores
-
-def exam_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).exam_papers
-
-def problem_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).problem_rates
-
-def point_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).point_weights
-
-def point_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).point_catalog
-
-def point_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).point_values
-
-def top_point_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).top_point_values
-
-def top_point_values_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).top_point_values_legacy
-
-def type_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).type_weights
-
-def type_catalog_tested(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).type_catalog_tested
-
-def type_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).type_values
-
-def student_point_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).student_point_mastery
-
-def student_type_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).student_type_mastery
-
-def class_top_point_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).class_top_point_rates
-
-def class_top_point_rates_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).class_top_point_rates_legacy
-
-def student_top_point_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).student_top_point_mastery
-
-def student_top_point_mastery_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).student_top_point_mastery_legacy
-
-def band_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).band_membership
-
-def cohort_point_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).cohort_point_baseline
-
-def cohort_point_baseline_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).cohort_point_baseline_legacy
-
-def cohort_type_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).cohort_type_baseline
-
-def cohort_type_baseline_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).cohort_type_baseline_legacy
-
-def weak_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).weak_points
-
-def weak_points_floor_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).weak_points_floor_total
-
-def weak_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).weak_types
-
-def weak_types_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).weak_types_legacy
-
-def study_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).study_plan
-
-def type_priorities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).type_priorities
-
-def problem_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).problem_difficulty
-
-def difficulty_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).difficulty_profile
-
-def syllabus_blueprint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).syllabus_blueprint
-
-def forecast_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).forecast_score
-
-def forecast_score_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).forecast_score_legacy
-
-def forecast_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).forecast_ceiling
-
-def forecast_ceiling_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).forecast_ceiling_legacy
-
-def forecast_ceiling_per_student(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).forecast_ceiling_per_student
 
-def exam_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).exam_total_quantiles
-
-def report_study_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).report_study_plan
-
-def report_type_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).report_type_recommendations
-
-def report_student_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_student_summary
-
-def report_tested_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_tested_topics
-
-def report_class_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_class_spread
-
-def report_exam_question_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_exam_question_rates
-
-def report_class_question_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_class_question_rates
-
-def report_exam_topic_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_exam_topic_rates
-
-def report_student_question_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_student_question_rates
-
-def report_student_point_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_student_point_rates
-
-def report_student_type_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_student_type_rates
-
-def report_knowledge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).report_knowledge_map
-
-def report_knowledge_map_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shared(spark, tables_dir).report_knowledge_map_parents
-
-def report_school_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis(spark, tables_dir).report_school_scores
-
-
-# ----- sheets --------------------------------------------------------------------
 def sheet_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score-sheet lines that cannot be parsed against their file's header."""
     return sheets.sheet_line_rejects(ExamTables(spark, tables_dir).sheet_lines)
@@ -225,7 +148,6 @@ def score_sheet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.ingest_score_sheets(ExamTables(spark, tables_dir).sheet_lines, f"{out}/long", f"{out}/rejects")
 
 
-# ----- whole runs ----------------------------------------------------------------------
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the twelve reports partitioned by exam into their own folder; return the manifest."""
     return runs.publish_reports(analysis(spark, tables_dir), output_dir(spark, "publish_reports", tables_dir))
@@ -247,36 +169,6 @@ def analysis_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.store(shared(spark, tables_dir), spark.catalog.currentDatabase(), folder)
 
 
-def student_performance_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label each student from their marks on easy and on hard questions."""
-    return shared(spark, tables_dir).student_performance_labels
-
-
-def exam_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each student's change of total rate and class rank between exams on one syllabus."""
-    return analysis(spark, tables_dir).exam_trend
-
-
-def class_point_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per class and tested knowledge point, the share of students who are weak in it."""
-    return shared(spark, tables_dir).class_point_heatmap
-
-
-def exam_setup_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Faults in papers, links and syllabus names that would lose or invent marks."""
-    return analysis(spark, tables_dir).exam_setup_issues
-
-
-def question_discrimination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well each question separates strong from weak students."""
-    return shared(spark, tables_dir).question_discrimination
-
-
-def student_report_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report card per student and exam."""
-    return shared(spark, tables_dir).student_report_card
-
-
 def result_changes(spark: SparkSession, tables_dir: str, published_at: dt.datetime = PUBLISHED_AT) -> DataFrame:
     """Students whose total or class rank has changed since results were published."""
     return analysis(spark, tables_dir).result_changes(published_at)
@@ -289,46 +181,6 @@ def sheet_cell_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.quarantine_sheet_cells(t, out)
 
 
-def marker_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How strict each marker is, allowing for the students and questions they marked."""
-    return analysis(spark, tables_dir).marker_severity
-
-
-def point_subtree_mastery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each student's mastery at every level of the syllabus tree."""
-    return analysis(spark, tables_dir).point_subtree_mastery
-
-
-def study_plan_within_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each student should study in four hours to gain the most marks."""
-    return shared(spark, tables_dir).study_plan_within_hours
-
-
-def knowledge_tracing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The chance that each student knows each point by now."""
-    return analysis(spark, tables_dir).knowledge_tracing
-
-
-def exam_equating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals of one exam translated into those of another on the same syllabus."""
-    return analysis(spark, tables_dir).exam_equating
-
-
-def point_prerequisites(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Knowledge points that students tend to be weak in together."""
-    return shared(spark, tables_dir).point_prerequisites
-
-
-def answer_copying(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of students who lost the same marks on the same questions too often for chance."""
-    return analysis(spark, tables_dir).answer_copying
-
-
-def question_item_response(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How hard and how sharp each question is, whoever sat it."""
-    return analysis(spark, tables_dir).question_item_response
-
-
 def practice_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A practice paper for each student after an exam, stored by exam."""
     return runs.store_result(shared(spark, tables_dir), "practice_papers", output_dir(spark, "practice_papers", tables_dir))
