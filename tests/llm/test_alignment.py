@@ -9,6 +9,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from examlens.llm import alignment, queries
+from examlens.llm.packing import byte_letters
 
 
 def _ranges(parts):
@@ -21,7 +22,7 @@ def _ranges(parts):
 def _plain(text, whole, pieces):
     """(first ids, second ids, linked pairs, groups) by comparing every two ranges of bytes."""
     a = whole.encode(" " + text, add_special_tokens=False)
-    letters = {c: bytes([b]) for c, b in alignment.ByteBpeEncoder.__init__.__globals__["byte_letters"]().items()}
+    letters = {c: bytes([b]) for c, b in byte_letters().items()}
     bytes_a = [b"".join(letters[c] for c in t) for t in a.tokens]
     b = pieces.encode(text)
     bytes_b = [bytes([int(pieces.id_to_piece(i)[3:5], 16)]) if pieces.is_byte(i) else pieces.id_to_piece(i).replace("▁", " ").encode() for i in b]
