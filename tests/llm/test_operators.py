@@ -301,6 +301,40 @@ def test_repeated_strings(docs, texts, no_docs, monkeypatch, slice_bytes):
     assert repeats.drop_repeats(no_docs, 50).count() == 0
 
 
+def test_repeat_groups_name_every_occurrence(docs, texts, no_docs):
+    raw = {i: (t or "").encode() for i, t in texts.items()}
+    windows = {}
+    for i, text in raw.items():
+        for at in range(len(text) - 49):
+            windows.setdefault(text[at : at + 50], []).append((i, at))
+    groups = {}
+    for r in repeats.repeat_groups(docs, 50).collect():
+        groups.setdefault((r["first_id"], r["first_start"], r["size"]), []).append((r["id"], r["start"]))
+    covered = set()
+    for (first, at, size), found in groups.items():
+        repeat = raw[first][at : at + size]
+        places = [p for p in windows[repeat[:50]] if raw[p[0]][p[1] : p[1] + size] == repeat]
+        assert sorted(found) == sorted(places) and min(found) == (first, at) and size >= 50
+        covered |= {repeat[k : k + 50] for k in range(size - 49)}
+    assert covered == {w for w, places in windows.items() if len({i for i, _ in places}) > 1}
+    assert repeats.repeat_groups(no_docs, 50).count() == 0
+
+
+def test_stack_scan_finds_maximal_repeats():
+    """All suffixes of three made-up words, against every common string tried out."""
+    words = ["abracadabra", "cadabrac", "abrab\0"]
+    suffixes = sorted((w[k:], i, ord(w[k - 1]) if k else repeats.EDGE) for i, w in enumerate(words) for k in range(len(w)))
+    common = [0] + [len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:], strict=False)]
+    found = repeats.prefix_intervals(common, [s[2] for s in suffixes], [s[1] for s in suffixes])
+    want = set()
+    for text in {s[0][:n] for s in suffixes for n in range(1, len(s[0]) + 1)}:
+        has = [s for s in suffixes if s[0].startswith(text)]
+        left, right = {s[2] for s in has}, {s[0][len(text) :][:1] for s in has}
+        if len({s[1] for s in has}) > 1 and (len(left) > 1 or repeats.EDGE in left) and (len(right) > 1 or "" in right):
+            want.add((text, len(has)))
+    assert {(suffixes[b][0][:n], e - b) for b, e, n in found.tolist()} == want
+
+
 def test_packed_sequences(docs, texts, no_docs):
     name = spec("byte_bpe_50k.json")
     library = Tokenizer.from_str(name)
