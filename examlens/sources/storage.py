@@ -16,16 +16,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(where)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, raw: bytes) -> None:
+    """Create or replace a file of some megabytes at most."""
     storage, where = _open(spark, path)
     out = storage.create(where, True)
     try:
-        out.write(bytearray(text.encode()))
+        out.write(bytearray(raw))
     finally:
         out.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small text file's content; None if there is none."""
     storage, where = _open(spark, path)
