@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import mmap
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A list of rules is sent to the tasks in shards of at most so many bytes each.
-SHARD_BYTES = 64 << 20
+from examlens import session
+from examlens.sources import storage
+
+# A list of rules is stored in files of about so many bytes each.
+SHARD_BYTES = 16 << 20
 UPPER_TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -30,10 +33,8 @@ def split_url(url: str | None) -> tuple[str, str]:
 class DigestShard:
     """Some rules: sorted digests, where each rule's text begins, and the texts, in one mapped file."""
 
-    def __init__(self, raw: bytes) -> None:
-        with tempfile.TemporaryFile() as file:  # only pages that searches touch stay in memory
-            file.write(raw)
-            file.flush()
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as file:  # only pages that searches touch are in memory, once for all tasks of a machine
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         n = int(np.frombuffer(self.map, np.int64, 1)[0])
         self.digests = np.frombuffer(self.map, np.uint64, n, 8)
@@ -76,9 +77,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     null ones among them, get ``default`` and a null rule. Of rules that
     differ in their verdict alone the last by alphabet counts; rules with nulls
     are ignored. Repeated pages are kept; other columns are left out.
+
+    The list of rules is written to files that Spark copies to each executor's
+    disk, so its size is bounded by that disk, not by memory.
     """
-    context = pages.sparkSession.sparkContext
-    shards, waiting, size, lengths, host_lengths = [], [], 0, set(), set()
+    spark = pages.sparkSession
+    folder = session.run_dir(spark, "url-rules")
+    shards: list[str] = []
+    waiting, size, lengths, host_lengths = [], 0, set(), set()
+
+    def store() -> None:
+        shards.append(f"{folder.rsplit('/', 1)[1]}-{len(shards)}")
+        storage.write_bytes(spark, f"{folder}/{shards[-1]}", DigestShard.pack(waiting))
+        spark.sparkContext.addFile(f"{folder}/{shards[-1]}")
+
     listed = rules.dropna().groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     for host, path, verdict in listed.toLocalIterator():  # never more than one partition and one shard at a time
         key = rule_key(host, path)
@@ -87,14 +99,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
         host_lengths.add(len(host))
         size += len(waiting[-1][1]) + 16
         if size >= SHARD_BYTES:
-            shards.append(context.broadcast(DigestShard.pack(waiting)))
+            store()
             waiting, size = [], 0
     if waiting:
-        shards.append(context.broadcast(DigestShard.pack(waiting)))
+        store()
     id_type = pages.schema[id_col].dataType.simpleString()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = [DigestShard(s.value) for s in shards]
+        opened = [DigestShard(SparkFiles.get(name)) for name in shards]
         for batch in batches:
             urls = [split_url(u) for u in batch.column(1).to_pylist()]
             keys, asks = [], []
