@@ -232,11 +232,16 @@ def blocks_of(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, i
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("raw")).where("id is not null")
     size = texts.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
     blocks = next(n for n in range(size // BLOCK_BYTES + 2, 1 << 62) if all(n % k for k in range(2, int(n**0.5) + 1)))  # a prime spreads any ids
-    texts = texts.select(F.pmod("id", F.lit(blocks)).alias("block"), "id", "raw").repartition(min(blocks, MOST_PARTITIONS), "block")
-    return texts, blocks, size // (2 * BUCKET_BYTES) + 1
+    texts = texts.select(F.pmod("id", F.lit(blocks)).cast("int").alias("block"), "id", "raw")
+    return dealt_by(texts, "block", blocks), blocks, size // (2 * BUCKET_BYTES) + 1
 
 
-def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+def dealt_by(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """``rows`` with the keys 0 to n - 1 dealt out in turn, as hashes would put several into one partition."""
+    return rows.repartitionById(min(n, MOST_PARTITIONS), F.col(key))
+
+
+def shared_anchors(texts: DataFrame, length: int, buckets: int, blocks: int) -> DataFrame:
     """(block, bucket, codes): the anchors in each block of documents that two documents share.
 
     A block names each of its anchors once, however many of its documents have it.
@@ -255,7 +260,7 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         two = np.maximum.reduceat(doc, begin) > np.minimum.reduceat(doc, begin) if len(h) else np.zeros(0, bool)
         h = h[begin]
         rows = [(b, packed((h[some] >> np.uint64(32)).astype("<u4").tobytes() + two[some].tobytes())) for b, some in by_group((h % np.uint64(buckets)).astype(np.int64))] if len(h) else []
-        return pa.table({"block": pa.array([docs.column("block")[0].as_py()] * len(rows), pa.int64()), "bucket": pa.array([r[0] for r in rows], pa.int64()), "packed": pa.array([r[1] for r in rows], pa.binary())})
+        return pa.table({"block": pa.array([docs.column("block")[0].as_py()] * len(rows), pa.int32()), "bucket": pa.array([r[0] for r in rows], pa.int32()), "packed": pa.array([r[1] for r in rows], pa.binary())})
 
     def meet(table: pa.Table) -> pa.Table:
         raws = [unpacked(v) for v in table.column("packed").to_pylist()]
@@ -267,11 +272,12 @@ def shared_anchors(texts: DataFrame, length: int, buckets: int) -> DataFrame:
         marks = np.split(shared[place], np.cumsum([len(c) for c in codes])[:-1])
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "codes": pa.array([c[m].tobytes() for c, m in zip(codes, marks, strict=True)], pa.binary())})
 
-    sent = texts.groupBy("block").applyInArrow(send, "block long, bucket long, packed binary")
-    return sent.groupBy("bucket").applyInArrow(meet, "block long, bucket long, codes binary")
+    sent = texts.groupBy("block").applyInArrow(send, "block int, bucket int, packed binary")
+    found = dealt_by(sent, "bucket", buckets).groupBy("bucket").applyInArrow(meet, "block int, bucket int, codes binary")
+    return dealt_by(found, "block", blocks)
 
 
-def shared_stretches(texts: DataFrame, length: int, buckets: int) -> DataFrame:
+def shared_stretches(texts: DataFrame, length: int, buckets: int, blocks: int) -> DataFrame:
     """(bucket, packed, copies): stretches of text around shared anchors.
 
     Of equal stretches in a slice of a block only those of the smallest id go
@@ -312,11 +318,11 @@ def shared_stretches(texts: DataFrame, length: int, buckets: int) -> DataFrame:
             if len(copy):
                 same = np.stack([doc[copy], start[copy], start[copy] + windows[copy] + length - 1, doc[lead[~first]], start[lead[~first]]], axis=1)
                 rows.append((int(same[0].sum()) % buckets, None, packed(same.astype("<i8").tobytes())))
-        return pa.table({name: pa.array([r[i] for r in rows], t) for i, (name, t) in enumerate((("bucket", pa.int64()), ("packed", pa.binary()), ("copies", pa.binary())))})
+        return pa.table({name: pa.array([r[i] for r in rows], t) for i, (name, t) in enumerate((("bucket", pa.int32()), ("packed", pa.binary()), ("copies", pa.binary())))})
 
-    shared = shared_anchors(texts, length, buckets)
-    dealt = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(deal, "bucket long, packed binary, copies binary")
-    return dealt.repartition(min(buckets, MOST_PARTITIONS), "bucket")
+    shared = shared_anchors(texts, length, buckets, blocks)
+    dealt = texts.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(deal, "bucket int, packed binary, copies binary")
+    return dealt_by(dealt, "bucket", buckets)
 
 
 def copies_in(column: pa.ChunkedArray) -> np.ndarray:
@@ -367,8 +373,8 @@ def repeat_groups(docs: DataFrame, length: int = 50, id_col: str = "doc_id", tex
     the parts in which texts of over 256 KB are compared. Nulls, repeated ids and ``length``
     are handled as in ``drop_repeats``.
     """
-    texts, _, buckets = blocks_of(docs, id_col, text_col)
-    dealt = shared_stretches(texts, length, buckets)
+    texts, blocks, buckets = blocks_of(docs, id_col, text_col)
+    dealt = shared_stretches(texts, length, buckets, blocks)
     names = ("first_id", "first_start", "size", "id", "start", "stretch")
 
     def match(table: pa.Table) -> pa.Table:
@@ -401,9 +407,10 @@ def repeated_spans(texts: DataFrame, length: int, buckets: int, blocks: int) ->
             later = doc > least[group]
             out.append(np.stack([doc, begin, begin + size], axis=1)[later])
         rows = joined(np.concatenate(out))
-        return pa.table({"block": rows[:, 0] % blocks, "id": rows[:, 0], "start": rows[:, 1], "end": rows[:, 2]})
+        return pa.table({"block": (rows[:, 0] % blocks).astype(np.int32), "id": rows[:, 0], "start": rows[:, 1], "end": rows[:, 2]})
 
-    return shared_stretches(texts, length, buckets).groupBy("bucket").applyInArrow(match, "block long, id long, start long, end long")
+    found = shared_stretches(texts, length, buckets, blocks).groupBy("bucket").applyInArrow(match, "block int, id long, start long, end long")
+    return dealt_by(found, "block", blocks)
 
 
 def joined(spans: np.ndarray) -> np.ndarray:
