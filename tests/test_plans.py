@@ -2,10 +2,12 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from examlens.plans import jobs
+from examlens.session import tasks_for
 
 
 def plan_text(df):
@@ -32,3 +34,26 @@ def test_scores_scan_is_pruned(spark, small_dir):
 def test_band_join_is_a_broadcast_hash_join(spark, small_dir):
     text = plan_text(jobs.band_membership(spark, small_dir))
     assert "BroadcastHashJoin" in text and "BroadcastNestedLoopJoin" not in text
+
+
+def shuffled_by(df):
+    """The columns that each shuffle of the plan deals rows out by."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Arguments: hashpartitioning\(([^)]*)\)", plan_text(df))]
+
+
+@pytest.mark.parametrize("name", ["cohort_point_baseline", "cohort_type_baseline_legacy", "weak_points", "forecast_ceiling"])
+def test_rows_are_not_shuffled_once_they_are_multiplied_by_bands(spark, small_dir, name):
+    keys = shuffled_by(getattr(jobs, name)(spark, small_dir))
+    assert keys and not any("classesid" in k and {"anchor", "_anchor"} & set(k) for k in keys)
+
+
+@pytest.mark.parametrize("name", ["student_point_mastery", "student_type_mastery", "report_student_point_rates"])
+def test_students_meet_papers_without_a_shuffle(spark, small_dir, name):
+    keys = shuffled_by(getattr(jobs, name)(spark, small_dir))
+    papers = (["problemid"], ["examid", "problemnumber"], ["examid", "pointid"], ["examid", "questiontypeid"])
+    assert keys and not any(k in papers for k in keys)
+
+
+def test_many_rows_are_spread_over_more_tasks(spark):
+    assert tasks_for(spark.range(5000), 1) == 5000
+    assert tasks_for(spark.range(5000), 5000) is None
