@@ -54,6 +54,12 @@ def test_students_meet_papers_without_a_shuffle(spark, small_dir, name):
     assert keys and not any(k in papers for k in keys)
 
 
+@pytest.mark.parametrize("name", ["student_point_mastery", "student_type_mastery", "knowledge_tracing"])
+def test_score_rows_are_not_read_again_to_rank_students(spark, small_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    assert len(re.findall(r"Location: .*problem_scores", text)) == 1
+
+
 def test_many_rows_are_spread_over_more_tasks(spark):
     assert tasks_for(spark.range(5000), 1) == 5000
     assert tasks_for(spark.range(5000), 5000) is None
