@@ -47,6 +47,12 @@ def test_rows_are_not_shuffled_once_they_are_multiplied_by_bands(spark, small_di
     assert keys and not any("classesid" in k and {"anchor", "_anchor"} & set(k) for k in keys)
 
 
+@pytest.mark.parametrize("name", ["cohort_point_baseline", "cohort_type_baseline"])
+def test_a_cohort_is_summed_once(spark, small_dir, name):
+    keys = re.findall(r"Keys \[\d+\]: \[(.*)\]", plan_text(getattr(jobs, name)(spark, small_dir)))
+    assert any("classesid#" in k for k in keys) and not any("classesid#" in k and "totalscore#" in k for k in keys)
+
+
 @pytest.mark.parametrize("name", ["student_point_mastery", "student_type_mastery", "report_student_point_rates"])
 def test_students_meet_papers_without_a_shuffle(spark, small_dir, name):
     keys = shuffled_by(getattr(jobs, name)(spark, small_dir))
