@@ -7,7 +7,7 @@ import re
 import pytest
 
 from examlens.plans import jobs
-from examlens.session import tasks_for
+from examlens.session import materialized, tasks_for
 
 
 def plan_text(df):
@@ -69,3 +69,8 @@ def test_score_rows_are_not_read_again_to_rank_students(spark, small_dir, name):
 def test_many_rows_are_spread_over_more_tasks(spark):
     assert tasks_for(spark.range(5000), 1) == 5000
     assert tasks_for(spark.range(5000), 5000) is None
+
+
+def test_a_file_of_a_stored_table_has_a_limited_number_of_rows(spark):
+    stored = materialized(spark.range(1000).coalesce(1), "numbers", rows_a_file=100)
+    assert stored.count() == 1000 and len(stored.inputFiles()) == 10
