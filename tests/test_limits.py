@@ -40,6 +40,18 @@ def test_bands_of_any_width(spark):
     assert sorted(got) == sorted((t, a) for t in totals for a, low, high in bands if low <= t <= high)
 
 
+@pytest.mark.parametrize("floor_total, anchors", [(False, {10, 12}), (True, {10, 12, 13})])
+def test_a_class_is_compared_only_with_bands_that_one_of_its_students_anchors(spark, floor_total, anchors):
+    totals = {"a": 10.0, "b": 12.0, "c": 13.5, "d": 40.0}
+    bands = cohorts.score_bands(spark.createDataFrame([(t, t - 2, t + 2) for t in range(30)], "totalscore int, interval_min int, interval_max int"))
+    roster = spark.createDataFrame([("E", "C", s, t) for s, t in totals.items()], "examid string, classesid string, studentid string, totalscore double")
+    mastery = roster.selectExpr("*", "'p' as pointid", "totalscore / 100 as rate")
+    catalog = spark.createDataFrame([("E", "p"), ("E", "p"), ("F", "p")], "examid string, pointid string")
+    anchored = cohorts.anchored_bands(roster, bands, catalog, "pointid", floor_total)
+    every, some = ({r["totalscore"]: r for r in cohorts.cohort_baseline(mastery, cohorts.band_cells(bands), "pointid", "rate", "mean", anchored=a).collect()} for a in (None, anchored))
+    assert set(some) == anchors and all(some[a]["student"] == every[a]["student"] and some[a]["mean"] == pytest.approx(every[a]["mean"]) for a in anchors)
+
+
 @pytest.mark.parametrize("scale", [1 / 3000, 1.0, 1e13])
 def test_discrimination_of_marks_of_any_size(spark, scale):
     marks = {"a": (1, 3, 2), "b": (0, 1, 2), "c": (1, 2, 2), "d": (None, 1, 2)}
